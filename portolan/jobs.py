@@ -9,15 +9,16 @@ folder inside ``spark.checkpoint.dir`` unless given an output root.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from portolan.functions.dates import iso_text, mmddyyyy_date, sas_date, yyyymmdd_date
 from portolan.functions.text import US_COVERAGE_ALIASES
 from portolan.operators import quality
-from portolan.plans import analytics, climate, demography
+from portolan.plans import airports, analytics, approx, climate, demography, pipelines
 from portolan.plans.context import Sources
+from portolan.session import run_folder
 from portolan.sources import labels as L
-
-from pyspark.sql import functions as F
+from portolan.sources.tables import table_path
 
 # --- lake tables ------------------------------------------------------------
 
@@ -304,3 +305,121 @@ def foreign_key_check(spark: SparkSession, root: str) -> DataFrame:
     for r in reports[1:]:
         out = out.unionByName(r)
     return out
+
+
+# --- airports -----------------------------------------------------------------
+
+
+def us_airports_by_region_type(spark: SparkSession, root: str) -> DataFrame:
+    """Open US airports per region and type."""
+    return airports.us_airports_by_region_type(Sources(spark, root).open_us_airports)
+
+
+def airport_elevation_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Elevation range and mean of open US airports per region."""
+    return airports.airport_elevation_by_region(Sources(spark, root).open_us_airports)
+
+
+def airports_for_ports(spark: SparkSession, root: str) -> DataFrame:
+    """Open US airports in the city and state of each domestic port."""
+    src = Sources(spark, root)
+    return airports.airports_for_ports(src.open_us_airports, src.dim_cities)
+
+
+def airport_clusters(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """Open US airports grouped into ``k`` geographic clusters."""
+    return airports.airport_clusters(airports.airport_points(Sources(spark, root).airports_stats), k)
+
+
+# --- approximate aggregates ---------------------------------------------------
+
+
+def approx_distinct_travellers_by_port(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct travellers per port of entry."""
+    return approx.approx_distinct_travellers_by_port(Sources(spark, root).arrivals)
+
+
+def approx_age_quantiles_by_visa(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate age quartiles per visa type."""
+    return approx.approx_age_quantiles_by_visa(Sources(spark, root).survivors)
+
+
+def approx_stay_percentiles_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile stay per country of residence."""
+    src = Sources(spark, root)
+    return analytics.stay_percentiles_by_country(src.arrival_facts, src.country_codes)
+
+
+def approx_top_ports(spark: SparkSession, root: str) -> DataFrame:
+    """Ports holding at least one percent of arrival records."""
+    return approx.approx_top_ports(Sources(spark, root).arrivals)
+
+
+# --- lake builds and loads ----------------------------------------------------
+
+
+def build_immigration_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Write the five arrival and lookup tables into a new folder; return the manifest."""
+    return pipelines.build_immigration_tables(spark, Sources(spark, root), run_folder(spark, "lake"))
+
+
+def build_city_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Write the two demographics tables into a new folder; return the manifest."""
+    return pipelines.build_city_tables(spark, Sources(spark, root), run_folder(spark, "lake"))
+
+
+def build_airport_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Write the two airport tables into a new folder; return the manifest."""
+    return pipelines.build_airport_tables(spark, Sources(spark, root), run_folder(spark, "lake"))
+
+
+def build_temperature_table(spark: SparkSession, root: str) -> DataFrame:
+    """Write the temperature table into a new folder; return the manifest."""
+    return pipelines.build_temperature_table(spark, Sources(spark, root), run_folder(spark, "lake"))
+
+
+def build_lake(spark: SparkSession, root: str) -> DataFrame:
+    """Write the whole ten-table lake into a new folder; return the manifest."""
+    return pipelines.build_lake(spark, sources=Sources(spark, root), out_root=run_folder(spark, "lake"))
+
+
+def audit_lake(spark: SparkSession, root: str) -> DataFrame:
+    """Build the lake into a new folder, then audit its schemas and row counts."""
+    out = run_folder(spark, "lake")
+    pipelines.build_lake(spark, sources=Sources(spark, root), out_root=out)
+    return pipelines.audit_lake(spark, out)
+
+
+def lake_schema_check(spark: SparkSession, root: str) -> DataFrame:
+    """Build the lake into a new folder, then compare every column with its contract."""
+    out = run_folder(spark, "lake")
+    pipelines.build_lake(spark, sources=Sources(spark, root), out_root=out)
+    return pipelines.lake_schema_check(spark, out)
+
+
+def stage_arrival_files(spark: SparkSession, root: str) -> DataFrame:
+    """Validate the delivered arrival file and stage it as a Parquet table in a new folder."""
+    return pipelines.stage_arrival_files(
+        spark, [table_path(root, "arrivals")], run_folder(spark, "staging")
+    )
+
+
+def append_arrival_month(spark: SparkSession, root: str) -> DataFrame:
+    """Load the earliest delivery month into a new year/month-partitioned fact table."""
+    src = Sources(spark, root)
+    first = src.renamed.agg(F.min(F.struct("year", "month")).alias("m")).collect()[0]["m"]
+    return pipelines.append_arrival_month(
+        spark, src, run_folder(spark, "fact"), first["year"], first["month"]
+    )
+
+
+def upsert_arrival_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Merge all arrival records into a new, empty fact store; latest logged version wins."""
+    return pipelines.upsert_arrival_corrections(
+        spark, Sources(spark, root).renamed, run_folder(spark, "fact-store")
+    )
+
+
+def quarantine_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Split arrivals into clean and quarantined tables in a new folder; report the failures."""
+    return pipelines.quarantine_arrivals(spark, Sources(spark, root), run_folder(spark, "quarantine"))

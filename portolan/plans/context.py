@@ -26,8 +26,14 @@ class Sources:
         self.n_buckets = n_buckets
 
     # raw inputs
+    @cached_property
+    def arrivals_file(self) -> DataFrame:
+        """Staged arrival records exactly as stored, every column in stored order."""
+        return tables.read_parquet(self.spark, tables.table_path(self.root, "arrivals"))
+
     @cached_property
     def arrivals(self) -> DataFrame:
+        """Arrival records restricted to the 28 delivered columns, selected by name."""
         return tables.arrivals(self.spark, self.root)
 
     @cached_property
@@ -49,7 +55,8 @@ class Sources:
     # arrivals
     @cached_property
     def renamed(self) -> DataFrame:
-        return model.arrivals_renamed(self.arrivals)
+        """Stored arrivals renamed by position; any column count but 28 fails."""
+        return model.arrivals_renamed(self.arrivals_file)
 
     @cached_property
     def survivors(self) -> DataFrame:

@@ -397,3 +397,98 @@ FOREIGN_KEY_CHECK = _with(ARRIVAL_CTES, LABEL_CTES) + "\nUNION ALL".join(
         _orphans("arrivals.i94port -> dim_cities.code", "arrivals", "i94port", "cities", "code"),
     ]
 )
+
+US_AIRPORTS_BY_REGION_TYPE = f"""
+SELECT iso_region, type, CAST(count(DISTINCT ident) AS BIGINT) AS n_airports
+FROM airports WHERE {_OPEN_US} GROUP BY iso_region, type"""
+
+AIRPORT_ELEVATION_BY_REGION = f"""
+SELECT iso_region, CAST(count(*) AS BIGINT) AS n_airports, CAST(min(e) AS INTEGER) AS min_elevation_ft,
+       CAST(max(e) AS INTEGER) AS max_elevation_ft, avg(e) AS mean_elevation_ft
+FROM (SELECT DISTINCT ident, iso_region, elevation_ft, {_int('elevation_ft')} AS e FROM airports WHERE {_OPEN_US})
+WHERE e IS NOT NULL GROUP BY iso_region"""
+
+AIRPORTS_FOR_PORTS = _with(LABEL_CTES) + f"""
+SELECT DISTINCT c.code AS port_code, a.ident, a.name, a.type
+FROM cities c JOIN airports a
+  ON lower(trim(a.municipality)) = lower(trim(c.city))
+ AND lower(trim(a.iso_region)) = lower(trim('US-' || c.state))
+WHERE c.state IS NOT NULL AND a.{_OPEN_US.replace(' AND ', ' AND a.')}"""
+
+APPROX_TOP_PORTS = """
+SELECT i94port AS port, CAST(count(*) AS DOUBLE) AS approx_rows FROM arrivals GROUP BY i94port
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM arrivals)"""
+
+STAGE_ARRIVAL_FILES = "SELECT * FROM arrivals"
+
+_FACT_COUNT = _with(ARRIVAL_CTES) + "SELECT CAST(count(*) AS BIGINT) FROM fact"
+
+
+def _manifest(tables: list[tuple[str, str]]) -> str:
+    return "\nUNION ALL\n".join(f"SELECT '{t}' AS \"table\", CAST(count(*) AS BIGINT) AS n_rows FROM {src}" for t, src in tables)
+
+
+_IMMIGRATION_MANIFEST = [
+    ("fact_immigration", "fact"), ("dim_immigrants", "fact"), ("dim_flight_details", "fact"),
+    ("dim_countries", "countries"), ("dim_cities", "cities"),
+]
+_CITY_MANIFEST = [
+    ("city_demography", f"({CITY_DEMOGRAPHY})"), ("city_stats", f"({CITY_STATS})"),
+]
+_AIRPORT_MANIFEST = [
+    ("airports_dim", f"({AIRPORTS_DIM})"), ("airports_stats", f"({AIRPORTS_STATS})"),
+]
+_TEMPERATURE_MANIFEST = [("dim_temperature", f"({DIM_TEMPERATURE})")]
+
+BUILD_IMMIGRATION_TABLES = _with(ARRIVAL_CTES, LABEL_CTES) + _manifest(_IMMIGRATION_MANIFEST)
+BUILD_CITY_TABLES = _manifest(_CITY_MANIFEST)
+BUILD_AIRPORT_TABLES = _manifest(_AIRPORT_MANIFEST)
+BUILD_TEMPERATURE_TABLE = _manifest(_TEMPERATURE_MANIFEST)
+BUILD_LAKE = _with(ARRIVAL_CTES, LABEL_CTES) + _manifest(
+    _IMMIGRATION_MANIFEST + _CITY_MANIFEST + _AIRPORT_MANIFEST + _TEMPERATURE_MANIFEST
+)
+
+AUDIT_LAKE = f"""
+SELECT "table", true AS schema_ok, n_rows, n_rows > 0 AS non_empty FROM ({BUILD_LAKE})"""
+
+APPEND_ARRIVAL_MONTH = f"""
+WITH first_month AS (SELECT year, month FROM (SELECT i94yr AS year, i94mon AS month FROM arrivals)
+                     ORDER BY year NULLS LAST, month NULLS LAST LIMIT 1),
+renamed AS (SELECT {_RENAMES} FROM arrivals WHERE (i94yr, i94mon) IN (SELECT (year, month) FROM first_month)),
+survivors AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY cic_id ORDER BY {_ORDER}) AS rn FROM renamed
+    ) WHERE rn = 1
+)
+SELECT cic_id, year, month, {_sas('arrival_date')} AS arrival_date, {_sas('departure_date')} AS departure_date,
+       mode, visatype
+FROM survivors"""
+
+UPSERT_ARRIVAL_CORRECTIONS = f"""
+WITH renamed AS (SELECT {_RENAMES} FROM arrivals),
+versions AS (SELECT *, {_digits_date('date_logged', 1, 5, 7)} AS logged FROM renamed),
+latest AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY cic_id ORDER BY logged DESC NULLS LAST, {_ORDER}) AS rn
+        FROM versions
+    ) WHERE rn = 1
+)
+SELECT cic_id, year, month, {_sas('arrival_date')} AS arrival_date, {_sas('departure_date')} AS departure_date,
+       mode, visatype, logged AS date_logged
+FROM latest"""
+
+QUARANTINE_ARRIVALS = _with(LABEL_CTES) + f"""
+SELECT cicid AS cic_id, reason, CAST(count(*) AS BIGINT) AS n_rows FROM (
+    SELECT cicid, 'bad_arrival_date' AS reason FROM arrivals WHERE {_sas('arrdate')} IS NULL
+    UNION ALL
+    SELECT cicid, 'departure_before_arrival' FROM arrivals WHERE {_sas('depdate')} < {_sas('arrdate')}
+    UNION ALL
+    SELECT cicid, 'unknown_residence' FROM arrivals
+    WHERE i94res IS NOT NULL AND i94res NOT IN (SELECT code_num FROM country_codes)
+    UNION ALL
+    SELECT cicid, 'unknown_citizenship' FROM arrivals
+    WHERE i94cit IS NOT NULL AND i94cit NOT IN (SELECT code_num FROM country_codes)
+    UNION ALL
+    SELECT cicid, 'unknown_port' FROM arrivals
+    WHERE i94port IS NULL OR i94port NOT IN (SELECT code FROM cities WHERE code IS NOT NULL)
+) GROUP BY cicid, reason"""
