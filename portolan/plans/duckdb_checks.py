@@ -492,3 +492,7 @@ SELECT cicid AS cic_id, reason, CAST(count(*) AS BIGINT) AS n_rows FROM (
     SELECT cicid, 'unknown_port' FROM arrivals
     WHERE i94port IS NULL OR i94port NOT IN (SELECT code FROM cities WHERE code IS NOT NULL)
 ) GROUP BY cicid, reason"""
+
+PORT_DAILY_COUNTS = f"""
+SELECT i94port AS port, {_sas('arrdate')} AS arrival_date, CAST(count(DISTINCT cicid) AS BIGINT) AS n_records
+FROM arrivals GROUP BY 1, 2"""
