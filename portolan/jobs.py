@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from portolan.functions.dates import iso_text, mmddyyyy_date, sas_date, yyyymmdd_date
 from portolan.functions.text import US_COVERAGE_ALIASES
 from portolan.operators import quality
-from portolan.plans import airports, analytics, approx, climate, demography, pipelines
+from portolan.plans import airports, analytics, approx, climate, demography, forecast, models, pipelines
 from portolan.plans.context import Sources
 from portolan.session import run_folder
 from portolan.sources import labels as L
@@ -423,3 +423,21 @@ def upsert_arrival_corrections(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Split arrivals into clean and quarantined tables in a new folder; report the failures."""
     return pipelines.quarantine_arrivals(spark, Sources(spark, root), run_folder(spark, "quarantine"))
+
+
+# --- models -------------------------------------------------------------------
+
+
+def no_departure_model(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Score every arrival for having no recorded departure; 20% of ids held out."""
+    return models.no_departure_model(Sources(spark, root).arrival_facts, seed)
+
+
+def visatype_model(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Predict every arrival's visa type; 20% of ids held out."""
+    return models.visatype_model(Sources(spark, root).arrival_facts, seed)
+
+
+def temperature_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Twelve monthly temperature forecasts after each city series' last reading."""
+    return forecast.temperature_forecast(Sources(spark, root).dim_temperature)
