@@ -53,7 +53,7 @@ def sections(lines: DataFrame) -> DataFrame:
     return with_end.where(F.col("section").isNotNull()).select(
         "section",
         F.col("line_no").alias("start"),
-        F.coalesce(F.col("next_marker"), F.lit(2**62)).alias("end"),
+        F.coalesce(F.col("next_marker"), lines.select(F.max("line_no") + 1).scalar()).alias("end"),
     )
 
 
