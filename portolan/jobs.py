@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from portolan.functions.dates import iso_text, mmddyyyy_date, sas_date, yyyymmdd_date
 from portolan.functions.text import US_COVERAGE_ALIASES
 from portolan.operators import quality
-from portolan.plans import airports, analytics, approx, climate, demography, forecast, models, pipelines
+from portolan.plans import airports, analytics, approx, climate, demography, forecast, model, models, pipelines
 from portolan.plans.context import Sources
 from portolan.session import run_folder
 from portolan.sources import labels as L
@@ -278,33 +278,20 @@ def us_temperature_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def foreign_key_check(spark: SparkSession, root: str) -> DataFrame:
-    """Orphan rows of every declared key relation of the lake."""
+    """Orphan rows of every declared key relation of the lake.
+
+    The per-arrival dimensions are the survivor rows without their ids
+    (which no relation uses), so the check needs one de-duplication.
+    """
     src = Sources(spark, root)
-    fact, imm, fl = src.fact, src.dim_immigrants, src.dim_flight_details
-    codes = src.country_codes
-    cities = src.dim_cities
-    reports = [
-        quality.orphan_report(
-            "dim_immigrants.cic_id -> fact_immigration.cic_id", imm, imm["cic_id"], fact, fact["cic_id"]
-        ),
-        quality.orphan_report(
-            "dim_flight_details.cic_id -> fact_immigration.cic_id", fl, fl["cic_id"], fact, fact["cic_id"]
-        ),
-        quality.orphan_report(
-            "dim_immigrants.cit -> dim_countries.code", imm, imm["cit"], codes, codes["code_num"], True
-        ),
-        quality.orphan_report(
-            "dim_immigrants.res -> dim_countries.code", imm, imm["res"], codes, codes["code_num"], True
-        ),
-        quality.orphan_report(
-            "arrivals.i94port -> dim_cities.code", src.arrivals, src.arrivals["i94port"],
-            cities, cities["code"], True,
-        ),
-    ]
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+    return quality.lake_key_relations(
+        fact=src.fact,
+        immigrants=src.survivors.select(*model.IMMIGRANT_COLUMNS),
+        flights=src.survivors.select(*model.FLIGHT_COLUMNS),
+        country_codes=src.country_codes,
+        cities=src.dim_cities,
+        arrivals=src.arrivals,
+    )
 
 
 # --- airports -----------------------------------------------------------------

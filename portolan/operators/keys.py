@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 _SAMPLE_ERROR = 0.001
 
 
-def rank_ids(df: DataFrame, key: str, id_col: str = "id", n_buckets: int | None = None) -> DataFrame:
+def rank_ids(
+    df: DataFrame,
+    key: str,
+    id_col: str = "id",
+    n_buckets: int | None = None,
+    bounds_from: DataFrame | None = None,
+) -> DataFrame:
     """Prepend ``id_col``, the 1-based rank of numeric, unique ``key`` (NULL and NaN last).
 
     A global ``row_number`` would pull every row into one task.  Instead the
@@ -21,14 +27,20 @@ def rank_ids(df: DataFrame, key: str, id_col: str = "id", n_buckets: int | None
     bounded list of literals, so a recomputed task sees the same buckets),
     rows are numbered inside their range in parallel, and each range adds the
     row count of the ranges before it, taken from a table of one row per
-    range.  ``n_buckets`` defaults to ``spark.sql.shuffle.partitions``.
+    range.  ``n_buckets`` defaults to four times
+    ``spark.sql.shuffle.partitions``, so buckets spread evenly over tasks.
+
+    ``bounds_from`` may name a cheaper frame with the same key distribution
+    (such as the raw column before de-duplication) to sample the range
+    bounds from; the bounds only balance the work, the ids are exact anyway.
     """
     spark = df.sparkSession
     if n_buckets is None:
-        n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        n_buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_buckets = max(1, n_buckets)
     probs = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = df.approxQuantile(key, probs, _SAMPLE_ERROR) if probs else []
+    sample = (bounds_from if bounds_from is not None else df).select(F.col(key).cast("double").alias(key))
+    bounds = sample.approxQuantile(key, probs, _SAMPLE_ERROR) if probs else []
     splits = [float("-inf"), *sorted({b for b in bounds if b == b}), float("inf")]
 
     keyed = df.withColumn("_k", F.coalesce(F.col(key).cast("double"), F.lit(float("nan"))))

@@ -77,6 +77,37 @@ def orphan_report(
     )
 
 
+def lake_key_relations(
+    fact: DataFrame,
+    immigrants: DataFrame,
+    flights: DataFrame,
+    country_codes: DataFrame,
+    cities: DataFrame,
+    arrivals: DataFrame,
+) -> DataFrame:
+    """Orphan counts of the lake's five declared key relations.
+
+    Country codes match as numbers (``country_codes`` is keyed by
+    ``code_num``); ports match as exact text.
+    """
+    reports = [
+        orphan_report("dim_immigrants.cic_id -> fact_immigration.cic_id",
+                      immigrants, immigrants["cic_id"], fact, fact["cic_id"]),
+        orphan_report("dim_flight_details.cic_id -> fact_immigration.cic_id",
+                      flights, flights["cic_id"], fact, fact["cic_id"]),
+        orphan_report("dim_immigrants.cit -> dim_countries.code",
+                      immigrants, immigrants["cit"], country_codes, country_codes["code_num"], True),
+        orphan_report("dim_immigrants.res -> dim_countries.code",
+                      immigrants, immigrants["res"], country_codes, country_codes["code_num"], True),
+        orphan_report("arrivals.i94port -> dim_cities.code",
+                      arrivals, arrivals["i94port"], cities, cities["code"], True),
+    ]
+    out = reports[0]
+    for r in reports[1:]:
+        out = out.unionByName(r)
+    return out
+
+
 def warn_unless_passed(report: DataFrame, what: str) -> bool:
     """Log a warning for each failing report row; True when all passed.
 

@@ -78,11 +78,11 @@ class Sources:
 
     @cached_property
     def dim_immigrants(self) -> DataFrame:
-        return model.dim_immigrants(self.survivors, self.n_buckets)
+        return model.dim_immigrants(self.survivors, self.n_buckets, self.renamed.select("cic_id"))
 
     @cached_property
     def dim_flight_details(self) -> DataFrame:
-        return model.dim_flight_details(self.survivors, self.n_buckets)
+        return model.dim_flight_details(self.survivors, self.n_buckets, self.renamed.select("cic_id"))
 
     # code lists
     @cached_property

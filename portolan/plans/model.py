@@ -57,17 +57,26 @@ def fact_immigration(survivors: DataFrame) -> DataFrame:
     )
 
 
-def dim_immigrants(survivors: DataFrame, n_buckets: int | None = None) -> DataFrame:
-    """Traveller attributes per arrival with ``id``, the rank of ``cic_id``."""
-    cols = ["cic_id", "cit", "res", "visa", "age", "occupation", "gender", "address", "INS_number"]
-    return rank_ids(survivors.select(*cols), "cic_id", n_buckets=n_buckets)
+IMMIGRANT_COLUMNS = ["cic_id", "cit", "res", "visa", "age", "occupation", "gender", "address", "INS_number"]
+FLIGHT_COLUMNS = ["cic_id", "flight_number", "airline"]
 
 
-def dim_flight_details(survivors: DataFrame, n_buckets: int | None = None) -> DataFrame:
+def dim_immigrants(
+    survivors: DataFrame, n_buckets: int | None = None, key_sample: DataFrame | None = None
+) -> DataFrame:
+    """Traveller attributes per arrival with ``id``, the rank of ``cic_id``.
+
+    ``key_sample`` may give the raw ``cic_id`` column, a cheaper place to
+    sample the id range bounds than the de-duplicated rows.
+    """
+    return rank_ids(survivors.select(*IMMIGRANT_COLUMNS), "cic_id", n_buckets=n_buckets, bounds_from=key_sample)
+
+
+def dim_flight_details(
+    survivors: DataFrame, n_buckets: int | None = None, key_sample: DataFrame | None = None
+) -> DataFrame:
     """Flight number and airline per arrival with ``id``, the rank of ``cic_id``."""
-    return rank_ids(
-        survivors.select("cic_id", "flight_number", "airline"), "cic_id", n_buckets=n_buckets
-    )
+    return rank_ids(survivors.select(*FLIGHT_COLUMNS), "cic_id", n_buckets=n_buckets, bounds_from=key_sample)
 
 
 def dim_countries(entries: DataFrame) -> DataFrame:
