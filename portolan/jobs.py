@@ -428,3 +428,17 @@ def visatype_model(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
 def temperature_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Twelve monthly temperature forecasts after each city series' last reading."""
     return forecast.temperature_forecast(Sources(spark, root).dim_temperature)
+
+
+# --- further analyses ---------------------------------------------------------
+
+
+def arrivals_year_over_year(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly arrivals per country against the same month a year earlier."""
+    src = Sources(spark, root)
+    return analytics.arrivals_year_over_year(analytics.arrivals_by_country(src.survivors, src.country_codes))
+
+
+def late_delivery_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Arrival records per delivery month by months of delivery delay."""
+    return analytics.late_delivery_profile(Sources(spark, root).renamed)

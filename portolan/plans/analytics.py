@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from portolan.functions.dates import mmddyyyy_date
+from portolan.functions.dates import mmddyyyy_date, sas_date
 from portolan.operators.joins import lookup_join, small_side
 
 
@@ -268,3 +268,51 @@ def arrivals_by_state_demographics(facts: DataFrame, city_totals: DataFrame) ->
             "arrivals_per_100k"
         ),
     )
+
+
+def arrivals_year_over_year(by_country: DataFrame) -> DataFrame:
+    """Known-country monthly arrivals beside the same month a year earlier and the relative change.
+
+    A left self-join of the small per-(year, month, country) aggregate; the
+    change is NULL when the earlier month has no arrivals from that country.
+    """
+    known = by_country.where(F.col("country").isNotNull())
+    prior = known.select(
+        (F.col("year") + 1).alias("_year"),
+        F.col("month").alias("_month"),
+        F.col("country").alias("_country"),
+        F.col("number_of_arrivals").alias("prior_year_arrivals"),
+    )
+    cond = (
+        (known["year"] == prior["_year"])
+        & (known["month"] == prior["_month"])
+        & (known["country"] == prior["_country"])
+    )
+    joined = known.join(prior, cond, "left")
+    return joined.select(
+        "year",
+        "month",
+        "country",
+        "number_of_arrivals",
+        "prior_year_arrivals",
+        ((F.col("number_of_arrivals") - F.col("prior_year_arrivals")) / F.col("prior_year_arrivals")).alias(
+            "change"
+        ),
+    )
+
+
+def late_delivery_profile(renamed: DataFrame) -> DataFrame:
+    """How many arrival records each delivery month brings, by months between arrival and delivery.
+
+    ``lag_months`` is the delivery month minus the arrival month (NULL when
+    the arrival day count does not decode); ``share`` is the part of the
+    delivery month's records.  Late records are what make monthly loads
+    touch earlier arrival months.
+    """
+    arrival = sas_date("arrival_date")
+    lag = (F.col("year") * 12 + F.col("month")) - (F.year(arrival) * 12 + F.month(arrival))
+    counts = renamed.groupBy("year", "month", lag.cast("int").alias("lag_months")).agg(
+        F.count(F.lit(1)).alias("n_records")
+    )
+    totals = Window.partitionBy("year", "month")
+    return counts.withColumn("share", F.col("n_records") / F.sum("n_records").over(totals))

@@ -496,3 +496,33 @@ SELECT cicid AS cic_id, reason, CAST(count(*) AS BIGINT) AS n_rows FROM (
 PORT_DAILY_COUNTS = f"""
 SELECT i94port AS port, {_sas('arrdate')} AS arrival_date, CAST(count(DISTINCT cicid) AS BIGINT) AS n_records
 FROM arrivals GROUP BY 1, 2"""
+
+ARRIVALS_YEAR_OVER_YEAR = ARRIVALS_BY_COUNTRY_SQL.replace(
+    "SELECT f.year, f.month, c.country, CAST(count(*) AS BIGINT) AS number_of_arrivals",
+    ", known AS (SELECT f.year, f.month, c.country, CAST(count(*) AS BIGINT) AS number_of_arrivals",
+).replace("GROUP BY f.year, f.month, c.country", "GROUP BY f.year, f.month, c.country)") + """
+SELECT k.year, k.month, k.country, k.number_of_arrivals, p.number_of_arrivals AS prior_year_arrivals,
+       (k.number_of_arrivals - p.number_of_arrivals) / p.number_of_arrivals AS change
+FROM known k LEFT JOIN known p ON k.year = p.year + 1 AND k.month = p.month AND k.country = p.country"""
+
+LATE_DELIVERY_PROFILE = f"""
+SELECT year, month, lag_months, CAST(count(*) AS BIGINT) AS n_records,
+       count(*) / sum(count(*)) OVER (PARTITION BY year, month) AS share
+FROM (
+    SELECT i94yr AS year, i94mon AS month,
+           CAST((i94yr * 12 + i94mon) - (year({_sas('arrdate')}) * 12 + month({_sas('arrdate')})) AS INTEGER) AS lag_months
+    FROM arrivals
+) GROUP BY year, month, lag_months"""
+
+
+def _schema_check_rows() -> str:
+    rows = []
+    for table, columns in schemas.CONTRACTS.items():
+        for pos, (name, kind) in enumerate(columns, start=1):
+            rows.append(f"('{table}', {pos}, '{name}', '{kind}', '{name}', '{kind}', true)")
+    return ",\n       ".join(rows)
+
+
+LAKE_SCHEMA_CHECK = f"""
+SELECT * FROM (VALUES {_schema_check_rows()})
+AS t("table", position, expected_name, expected_type, actual_name, actual_type, passed)"""

@@ -64,6 +64,9 @@ CASES = {
     "append_arrival_month": sql.APPEND_ARRIVAL_MONTH,
     "upsert_arrival_corrections": sql.UPSERT_ARRIVAL_CORRECTIONS,
     "quarantine_arrivals": sql.QUARANTINE_ARRIVALS,
+    "lake_schema_check": sql.LAKE_SCHEMA_CHECK,
+    "arrivals_year_over_year": sql.ARRIVALS_YEAR_OVER_YEAR,
+    "late_delivery_profile": sql.LATE_DELIVERY_PROFILE,
 }
 
 
