@@ -31,6 +31,21 @@ from portolan.sources.tables import table_path
 
 BATCH = "_batch"
 
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+DEFAULT_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep stream state in RocksDB unless the session chose a provider.
+
+    The state here holds every record id ever seen, so it must live on disk
+    rather than in executor memory.  A restarted query keeps the provider
+    recorded in its checkpoint.
+    """
+    if spark.conf.get(STATE_PROVIDER_KEY, DEFAULT_STATE_PROVIDER) == DEFAULT_STATE_PROVIDER:
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_STATE_PROVIDER)
+
 
 def arrival_stream(spark: SparkSession, input_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Arrival record files under ``input_dir`` as a stream with the 28-column schema."""
@@ -81,6 +96,7 @@ def run_to_end(
     output_mode: str = "update",
 ) -> None:
     """Process everything available now through ``sink``, then stop; resumable from ``checkpoint``."""
+    prefer_rocksdb_state(spark)
     query = (
         frame.writeStream.outputMode(output_mode)
         .foreachBatch(sink)
