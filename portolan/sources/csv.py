@@ -1,5 +1,8 @@
 """Delimited text sources read by header, every column as text.
 
+Quoting follows RFC 4180, as pandas and most exporters write it: a field
+holding the separator or a quote is quoted, and a quote inside it is doubled.
+
 Types are never inferred: the lake keeps source text unchanged and each job
 reads numbers explicitly where it needs them.  Columns are taken by name,
 because a declared CSV schema would bind by position.
@@ -20,6 +23,8 @@ def read_csv(
         spark.read.option("header", True)
         .option("sep", sep)
         .option("inferSchema", False)
+        .option("quote", '"')
+        .option("escape", '"')
         .option("multiLine", False)
         .csv(path)
     )

@@ -82,6 +82,16 @@ def test_resume_rebuilds_only_what_is_incomplete(spark, src, tmp_path):
             rows(spark.read.parquet(table_path(reference, name))))
 
 
+def test_resume_on_a_complete_lake_writes_nothing(spark, src, lake):
+    import os
+
+    out, manifest = lake
+    stamps = {n: os.path.getmtime(f"{table_path(out, n)}/_SUCCESS") for n in schemas.LAKE_TABLES}
+    again = {r["table"]: r["n_rows"] for r in pipelines.resume_lake_build(spark, sources=src, out_root=out).collect()}
+    assert again == manifest
+    assert stamps == {n: os.path.getmtime(f"{table_path(out, n)}/_SUCCESS") for n in schemas.LAKE_TABLES}
+
+
 def test_staging_rejects_a_changed_schema(spark, data_dir, tmp_path):
     bad = str(tmp_path / "bad_input")
     spark.read.parquet(f"{data_dir}/sf0.001/arrivals.parquet").withColumn("cicid", F.col("cicid").cast("string")) \
