@@ -26,6 +26,7 @@ from portolan.plans import model
 from portolan.plans.context import Sources
 from portolan.session import shared_folder
 from portolan.sources import storage
+from portolan.sources.sas import read_sas_files
 from portolan.sources.tables import table_path
 
 log = logging.getLogger(__name__)
@@ -309,6 +310,19 @@ def stage_arrival_files(spark: SparkSession, inputs: list[str], staging_path: st
     return spark.read.parquet(staging_path)
 
 
+def ingest_sas(
+    spark: SparkSession, pattern: str, staging_path: str, sas_format: str = "sas7bdat"
+) -> DataFrame:
+    """Decode delivered SAS files (one task per file) and stage them as one Parquet table.
+
+    Columns are taken by name into the 28-column arrival schema; a file
+    without one of them fails the job before the staging is replaced.
+    """
+    rows = read_sas_files(spark, pattern, schemas.RAW_ARRIVAL_SCHEMA, sas_format)
+    rows.write.mode("overwrite").parquet(staging_path)
+    return spark.read.parquet(staging_path)
+
+
 FACT_SCHEMA = schemas.struct_of(schemas.CONTRACTS["fact_immigration"])
 
 
