@@ -428,11 +428,12 @@ def quarantine_report(quarantined: DataFrame) -> DataFrame:
 def quarantine_arrivals(spark: SparkSession, src: Sources, out_root: str) -> DataFrame:
     """Split arrivals into a clean table and a quarantine table with reasons; report the failures.
 
-    The flagged rows are checkpointed once, then written as two tables that
-    together hold every input row exactly once.
+    Flagging is map-only (broadcast lookups, no shuffle) and deterministic,
+    so each of the two writes recomputes it from the source instead of
+    materialising a full copy first; together the tables hold every input
+    row exactly once.
     """
-    shared_folder(spark)
-    flagged = quarantine_reasons(src.arrivals, src.country_codes, src.dim_cities).checkpoint(eager=True)
+    flagged = quarantine_reasons(src.arrivals, src.country_codes, src.dim_cities)
     clean = flagged.where(F.size("reasons") == 0).drop("reasons")
     bad = flagged.where(F.size("reasons") > 0)
     clean.write.mode("overwrite").parquet(table_path(out_root, "arrivals_clean"))

@@ -135,24 +135,33 @@ def stream_fact(spark: SparkSession, out_root: str) -> DataFrame:
     return model.fact_immigration(survivors)
 
 
+def publish_country_counts(spark: SparkSession, sources: Sources, out_root: str) -> DataFrame:
+    """Recompute ``arrivals_by_country.parquet`` from the survivor log and return it."""
+    counts_path = table_path(out_root, "arrivals_by_country")
+    current = latest_versions(spark.read.parquet(survivor_log_path(out_root)), ["cic_id"])
+    analytics.arrivals_by_country(current, sources.country_codes).write.mode("overwrite").parquet(counts_path)
+    return spark.read.parquet(counts_path)
+
+
 def stream_arrivals_by_country(
     spark: SparkSession, sources: Sources, input_dir: str, out_root: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None, publish_every: int | None = None,
 ) -> DataFrame:
     """Keep arrivals-by-country current as records stream in; each record id counts once.
 
-    After each micro-batch the changed survivors go to the version log and
-    the counts table ``arrivals_by_country.parquet`` is republished from the
-    current survivors.
+    Each micro-batch appends only the survivors it changed to the version log
+    (work in proportion to the batch).  The counts table
+    ``arrivals_by_country.parquet`` is republished from the log's latest
+    versions at the end of every run and, with ``publish_every``, after every
+    that many batches; republishing reads the whole log, so it is spaced out
+    rather than done per batch.
     """
     log_path = survivor_log_path(out_root)
-    counts_path = table_path(out_root, "arrivals_by_country")
-    codes = sources.country_codes
 
     def sink(df: DataFrame, bid: int) -> None:
         write_batch(df.select("cic_id", "year", "month", "res"), bid, log_path)
-        current = latest_versions(df.sparkSession.read.parquet(log_path), ["cic_id"])
-        analytics.arrivals_by_country(current, codes).write.mode("overwrite").parquet(counts_path)
+        if publish_every and (bid + 1) % publish_every == 0:
+            publish_country_counts(df.sparkSession, sources, out_root)
 
     run_to_end(
         spark,
@@ -160,7 +169,7 @@ def stream_arrivals_by_country(
         f"{out_root.rstrip('/')}/_checkpoints/by_country",
         sink,
     )
-    return spark.read.parquet(counts_path)
+    return publish_country_counts(spark, sources, out_root)
 
 
 def stream_port_daily_counts(
