@@ -61,8 +61,6 @@ class EmptyInputError(ValueError):
     """A load found no rows to load."""
 
 
-MANIFEST_SCHEMA = "table string, n_rows bigint"
-
 
 def _check_mode(mode: str) -> None:
     if mode not in SAVE_MODES:
