@@ -442,3 +442,14 @@ def arrivals_year_over_year(spark: SparkSession, root: str) -> DataFrame:
 def late_delivery_profile(spark: SparkSession, root: str) -> DataFrame:
     """Arrival records per delivery month by months of delivery delay."""
     return analytics.late_delivery_profile(Sources(spark, root).renamed)
+
+
+def lake_arrivals_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Build the lake into a new folder, then count arrivals by country from its tables."""
+    out = run_folder(spark, "lake")
+    pipelines.build_lake(spark, sources=Sources(spark, root), out_root=out)
+    return analytics.arrivals_by_country_from_lake(
+        spark.read.parquet(table_path(out, "fact_immigration")),
+        spark.read.parquet(table_path(out, "dim_immigrants")),
+        spark.read.parquet(table_path(out, "dim_countries")),
+    )

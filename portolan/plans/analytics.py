@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from portolan.functions.dates import mmddyyyy_date, sas_date
 from portolan.operators.joins import lookup_join, small_side
+from portolan.sources.labels import numeric_lookup
 
 
 def decode(df: DataFrame, code_col: str, lookup: DataFrame, label: str, out: str | None = None) -> DataFrame:
@@ -316,3 +317,17 @@ def late_delivery_profile(renamed: DataFrame) -> DataFrame:
     )
     totals = Window.partitionBy("year", "month")
     return counts.withColumn("share", F.col("n_records") / F.sum("n_records").over(totals))
+
+
+def arrivals_by_country_from_lake(fact: DataFrame, immigrants: DataFrame, countries: DataFrame) -> DataFrame:
+    """The country count read from written lake tables, as the lake's users run it.
+
+    The fact is joined to the immigrant dimension on ``cic_id`` (a left join,
+    so arrivals without a dimension row stay), counted per residence code,
+    and only then decoded.  Only ``cic_id, year, month`` and ``cic_id, res``
+    are read from the two large tables.
+    """
+    per_arrival = fact.select("cic_id", "year", "month").join(
+        immigrants.select("cic_id", "res"), "cic_id", "left"
+    )
+    return arrivals_by_country(per_arrival, numeric_lookup(countries, "country"))

@@ -67,6 +67,7 @@ CASES = {
     "lake_schema_check": sql.LAKE_SCHEMA_CHECK,
     "arrivals_year_over_year": sql.ARRIVALS_YEAR_OVER_YEAR,
     "late_delivery_profile": sql.LATE_DELIVERY_PROFILE,
+    "lake_arrivals_by_country": sql.ARRIVALS_BY_COUNTRY,
 }
 
 
