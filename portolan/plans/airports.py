@@ -60,7 +60,11 @@ def airports_for_ports(open_us: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def airport_points(stats: DataFrame) -> DataFrame:
-    """``ident, lon, lat`` from ``"longitude, latitude"`` texts; the smallest parsable text per ident."""
+    """``ident, lon, lat`` from ``"longitude, latitude"`` texts; the smallest parsable text per ident.
+
+    One aggregate per ident (the minimum of ``(text, lon, lat)``), so copies
+    of one airport fold map-side and no join on ``ident`` is needed.
+    """
     parts = F.split("coordinates", ",")
     parsed = stats.select(
         "ident",
@@ -70,8 +74,8 @@ def airport_points(stats: DataFrame) -> DataFrame:
     ).where(
         (F.size(parts) == 2) & F.col("lon").isNotNull() & F.col("lat").isNotNull()
     )
-    first = parsed.groupBy("ident").agg(F.min("coordinates").alias("coordinates"))
-    return first.join(parsed, ["ident", "coordinates"]).select("ident", "lon", "lat").distinct()
+    first = parsed.groupBy("ident").agg(F.min(F.struct("coordinates", "lon", "lat")).alias("_p"))
+    return first.select("ident", F.col("_p.lon").alias("lon"), F.col("_p.lat").alias("lat"))
 
 
 def _nearest(centres: list[tuple[float, float]]) -> Column:

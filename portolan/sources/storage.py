@@ -42,3 +42,17 @@ def child_folders(spark: SparkSession, root: str) -> list[str]:
         if status.isDirectory() and not name.startswith(("_", ".")):
             names.append(name)
     return sorted(names)
+
+
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of partition ``column`` that have a ``column=value`` folder directly under ``path``."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return []
+    prefix = f"{column}="
+    values = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            values.append(name[len(prefix):])
+    return values

@@ -6,8 +6,8 @@ keep exact results by holding per-key state in Spark's state store:
 * the surviving row of each ``cic_id`` is a streaming ``min`` over an
   ordering struct (the 27 other columns ascending, NULLs last), so a later
   file can still replace an earlier survivor;
-* distinct records per port and day come from streaming de-duplication
-  followed by a count.
+* distinct records per port and day come from a streaming aggregate per
+  (port, day, record id) that tells new triples from repeats.
 
 Each micro-batch reaches its sink through ``foreachBatch`` and is written
 into a partition named by the batch id with dynamic partition overwrite, so
@@ -27,6 +27,7 @@ from portolan import schemas
 from portolan.functions.dates import sas_date
 from portolan.plans import analytics, model, pipelines
 from portolan.plans.context import Sources
+from portolan.sources import storage
 from portolan.sources.tables import table_path
 
 BATCH = "_batch"
@@ -172,31 +173,66 @@ def stream_arrivals_by_country(
     return publish_country_counts(spark, sources, out_root)
 
 
+def latest_snapshot(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """The newest batch snapshot under ``path`` (below batch ``before`` when given), or None.
+
+    Snapshots are found by listing the ``_batch=<id>`` folders, so only the
+    chosen snapshot is read.
+    """
+    batches = sorted(int(v) for v in storage.partition_values(spark, path, BATCH))
+    if before is not None:
+        batches = [b for b in batches if b < before]
+    if not batches:
+        return None
+    return spark.read.parquet(f"{path.rstrip('/')}/{BATCH}={batches[-1]}")
+
+
 def stream_port_daily_counts(
     spark: SparkSession, input_dir: str, out_root: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Distinct record ids per port and arrival day, late records included.
 
-    No watermark: a record delivered months late still counts, so the
-    de-duplication state keeps every (port, day, record id) seen.
+    State is a streaming aggregate per (port, day, record id) holding the
+    first and last micro-batch time it was seen; partial aggregation folds
+    repeated copies before the shuffle, so a record copied many times never
+    lands in one task.  A triple whose first and last times are equal is new
+    in this batch; each batch adds its new triples to the previous batch's
+    count snapshot and stores the result under its own batch id, so a
+    replayed batch rebuilds the same snapshot.  No watermark: a record
+    delivered months late still counts.
     """
-    log_path = table_path(out_root, "port_daily_count_versions")
-    stream = arrival_stream(spark, input_dir, max_files_per_trigger)
-    counts = (
-        stream.select(
-            F.col("i94port").alias("port"), sas_date("arrdate").alias("arrival_date"), "cicid"
+    snapshots = table_path(out_root, "port_daily_count_snapshots")
+    seen = (
+        arrival_stream(spark, input_dir, max_files_per_trigger)
+        .select(
+            F.col("i94port").alias("port"),
+            sas_date("arrdate").alias("arrival_date"),
+            "cicid",
+            F.current_timestamp().alias("_at"),
         )
-        .dropDuplicates(["port", "arrival_date", "cicid"])
-        .groupBy("port", "arrival_date")
-        .agg(F.count(F.lit(1)).alias("n_records"))
+        .groupBy("port", "arrival_date", "cicid")
+        .agg(F.min("_at").alias("_first"), F.max("_at").alias("_last"))
     )
-    run_to_end(
-        spark,
-        counts,
-        f"{out_root.rstrip('/')}/_checkpoints/port_daily",
-        lambda df, bid: write_batch(df, bid, log_path),
-    )
-    return latest_versions(spark.read.parquet(log_path), ["port", "arrival_date"])
+
+    def sink(df: DataFrame, bid: int) -> None:
+        session = df.sparkSession
+        fresh = (
+            df.where(F.col("_first") == F.col("_last"))
+            .groupBy("port", "arrival_date")
+            .agg(F.count(F.lit(1)).alias("n_records"))
+        )
+        prior = latest_snapshot(session, snapshots, before=bid)
+        merged = fresh if prior is None else prior.unionByName(fresh)
+        snapshot = merged.groupBy("port", "arrival_date").agg(
+            F.sum("n_records").cast("bigint").alias("n_records")
+        )
+        write_batch(snapshot, bid, snapshots)
+
+    run_to_end(spark, seen, f"{out_root.rstrip('/')}/_checkpoints/port_daily", sink)
+    result = latest_snapshot(spark, snapshots)
+    if result is None:
+        return spark.createDataFrame([], "port string, arrival_date date, n_records bigint")
+    return result
 
 
 def stream_quarantine_arrivals(
