@@ -44,17 +44,22 @@ def arrival_survivors(renamed: DataFrame) -> DataFrame:
     return first_per_key(renamed, "cic_id", SURVIVOR_ORDER)
 
 
-def fact_immigration(survivors: DataFrame) -> DataFrame:
-    """The fact table: year, month, decoded dates, mode and visa type per arrival."""
-    return survivors.select(
-        "cic_id",
-        "year",
-        "month",
+def fact_columns() -> list:
+    """The fact table's columns as expressions over renamed arrival rows."""
+    return [
+        F.col("cic_id"),
+        F.col("year"),
+        F.col("month"),
         sas_date("arrival_date").alias("arrival_date"),
         sas_date("departure_date").alias("departure_date"),
-        "mode",
-        "visatype",
-    )
+        F.col("mode"),
+        F.col("visatype"),
+    ]
+
+
+def fact_immigration(survivors: DataFrame) -> DataFrame:
+    """The fact table: year, month, decoded dates, mode and visa type per arrival."""
+    return survivors.select(*fact_columns())
 
 
 IMMIGRANT_COLUMNS = ["cic_id", "cit", "res", "visa", "age", "occupation", "gender", "address", "INS_number"]

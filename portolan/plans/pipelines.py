@@ -370,10 +370,8 @@ def upsert_arrival_corrections(spark: SparkSession, batch: DataFrame, store_path
 
 
 def upserted_fact(store: DataFrame) -> DataFrame:
-    """The fact columns and the logged date of a merged store."""
-    return model.fact_immigration(store).join(
-        store.select("cic_id", F.col("_logged").alias("date_logged")), "cic_id"
-    )
+    """The fact columns and the logged date of a merged store, in one projection."""
+    return store.select(*model.fact_columns(), F.col("_logged").alias("date_logged"))
 
 
 QUARANTINE_RULES = [
