@@ -4,7 +4,7 @@ import pytest
 
 from compare import diff_rows, duckdb_over
 from portolan import jobs
-from portolan.plans import duckdb_checks as sql
+from portolan.plans import duckdb_sql as sql
 
 CASES = {
     "fact_immigration": sql.FACT_IMMIGRATION,

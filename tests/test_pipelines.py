@@ -74,12 +74,12 @@ def test_resume_rebuilds_only_what_is_incomplete(spark, src, tmp_path):
     spark.createDataFrame([(1,)], "x int").write.parquet(table_path(out, "dim_cities"))
     before = storage.committed(spark, table_path(out, "fact_immigration"))
     manifest = sorted(rows(pipelines.resume_lake_build(spark, sources=src, out_root=out)))
-    reference = str(tmp_path / "whole")
-    assert manifest == sorted(rows(pipelines.build_lake(spark, sources=src, out_root=reference)))
+    whole = str(tmp_path / "whole")
+    assert manifest == sorted(rows(pipelines.build_lake(spark, sources=src, out_root=whole)))
     assert before
     for name in schemas.LAKE_TABLES:
         assert sorted(rows(spark.read.parquet(table_path(out, name)))) == sorted(
-            rows(spark.read.parquet(table_path(reference, name))))
+            rows(spark.read.parquet(table_path(whole, name))))
 
 
 def test_resume_on_a_complete_lake_writes_nothing(spark, src, lake):
