@@ -453,3 +453,9 @@ def lake_arrivals_by_country(spark: SparkSession, root: str) -> DataFrame:
         spark.read.parquet(table_path(out, "dim_immigrants")),
         spark.read.parquet(table_path(out, "dim_countries")),
     )
+
+
+def overstay_rate_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Share of admitted arrivals who overstayed, per country of residence."""
+    src = Sources(spark, root)
+    return analytics.overstay_rate_by_country(src.arrival_facts, src.country_codes)

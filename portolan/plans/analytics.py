@@ -191,6 +191,30 @@ def overstays(facts: DataFrame) -> DataFrame:
     )
 
 
+def overstay_rate_by_country(facts: DataFrame, country_codes: DataFrame) -> DataFrame:
+    """Share of arrivals with an admitted-until date who overstayed it, per country of residence.
+
+    ``n_admitted`` counts arrivals whose admitted-until date reads as a
+    date; ``n_overstays`` those among them that :func:`overstays` reports.
+    Counted per residence code first, then decoded; unknown countries form
+    the NULL group.
+    """
+    as_of = facts.select(F.max("arrival_date")).scalar()
+    stay_to = mmddyyyy_date("max_stay_date")
+    dep = F.col("departure_date")
+    over = (dep.isNotNull() & (dep > stay_to)) | (dep.isNull() & (stay_to < as_of))
+    per_code = (
+        facts.where(stay_to.isNotNull())
+        .groupBy("res")
+        .agg(F.count(F.lit(1)).alias("_n"), F.count_if(over).alias("_o"))
+    )
+    decoded = decode(per_code, "res", country_codes, "country")
+    return decoded.groupBy("country").agg(
+        F.sum("_n").cast("bigint").alias("n_admitted"),
+        F.sum("_o").cast("bigint").alias("n_overstays"),
+    ).withColumn("overstay_rate", F.col("n_overstays") / F.col("n_admitted"))
+
+
 def departure_before_arrival(fact: DataFrame) -> DataFrame:
     """Arrival records whose departure precedes their arrival, with the gap in days."""
     return fact.where(F.col("departure_date") < F.col("arrival_date")).select(

@@ -526,3 +526,17 @@ def _schema_check_rows() -> str:
 LAKE_SCHEMA_CHECK = f"""
 SELECT * FROM (VALUES {_schema_check_rows()})
 AS t("table", position, expected_name, expected_type, actual_name, actual_type, passed)"""
+
+OVERSTAY_RATE_BY_COUNTRY = _with(ARRIVAL_CTES, LABEL_CTES) + f"""
+SELECT c.country, CAST(count(*) AS BIGINT) AS n_admitted,
+       CAST(count(*) FILTER (WHERE (departure_date IS NOT NULL AND departure_date > stay_to)
+                           OR (departure_date IS NULL AND stay_to < as_of)) AS BIGINT) AS n_overstays,
+       count(*) FILTER (WHERE (departure_date IS NOT NULL AND departure_date > stay_to)
+                        OR (departure_date IS NULL AND stay_to < as_of)) / count(*) AS overstay_rate
+FROM (
+    SELECT res, departure_date, {_digits_date('max_stay_date', 5, 1, 3)} AS stay_to,
+           (SELECT max(arrival_date) FROM fact) AS as_of
+    FROM facts
+) f LEFT JOIN country_codes c ON f.res = c.code_num
+WHERE stay_to IS NOT NULL
+GROUP BY c.country"""

@@ -68,6 +68,7 @@ CASES = {
     "arrivals_year_over_year": sql.ARRIVALS_YEAR_OVER_YEAR,
     "late_delivery_profile": sql.LATE_DELIVERY_PROFILE,
     "lake_arrivals_by_country": sql.ARRIVALS_BY_COUNTRY,
+    "overstay_rate_by_country": sql.OVERSTAY_RATE_BY_COUNTRY,
 }
 
 
