@@ -18,7 +18,7 @@ def rank_ids(
     key: str,
     id_col: str = "id",
     n_buckets: int | None = None,
-    bounds_from: DataFrame | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Prepend ``id_col``, the 1-based rank of numeric, unique ``key`` (NULL and NaN last).
 
@@ -30,26 +30,30 @@ def rank_ids(
     range.  ``n_buckets`` defaults to four times
     ``spark.sql.shuffle.partitions``, so buckets spread evenly over tasks.
 
-    ``bounds_from`` may name a cheaper frame with the same key distribution
-    (such as the raw column before de-duplication) to sample the range
-    bounds from; the bounds only balance the work, the ids are exact anyway.
+    ``keys_from`` may name a cheaper frame whose distinct ``key`` values are
+    exactly those of ``df`` (such as the raw key column before
+    de-duplication).  The range bounds are sampled from it and the rows per
+    range counted from its distinct keys, a one-column shuffle, so ``df``
+    itself is read once, by the numbering pass.
     """
     spark = df.sparkSession
     if n_buckets is None:
         n_buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_buckets = max(1, n_buckets)
     probs = [i / n_buckets for i in range(1, n_buckets)]
-    sample = (bounds_from if bounds_from is not None else df).select(F.col(key).cast("double").alias(key))
+    sample = (keys_from if keys_from is not None else df).select(F.col(key).cast("double").alias(key))
     bounds = sample.approxQuantile(key, probs, _SAMPLE_ERROR) if probs else []
     splits = [float("-inf"), *sorted({b for b in bounds if b == b}), float("inf")]
 
-    keyed = df.withColumn("_k", F.coalesce(F.col(key).cast("double"), F.lit(float("nan"))))
-    bucketed = (
-        Bucketizer(splits=splits, inputCol="_k", outputCol="_bucket", handleInvalid="keep")
-        .transform(keyed)
-        .drop("_k")
-    )
-    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    bucketizer = Bucketizer(splits=splits, inputCol="_k", outputCol="_bucket", handleInvalid="keep")
+
+    def bucketed_of(frame: DataFrame) -> DataFrame:
+        keyed = frame.withColumn("_k", F.coalesce(F.col(key).cast("double"), F.lit(float("nan"))))
+        return bucketizer.transform(keyed).drop("_k")
+
+    bucketed = bucketed_of(df)
+    counted = bucketed if keys_from is None else bucketed_of(keys_from.select(key).distinct())
+    counts = counted.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     # One row per bucket: the global window below sees at most n_buckets + 1 rows.
     offsets = counts.select(
         "_bucket",

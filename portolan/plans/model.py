@@ -71,17 +71,18 @@ def dim_immigrants(
 ) -> DataFrame:
     """Traveller attributes per arrival with ``id``, the rank of ``cic_id``.
 
-    ``key_sample`` may give the raw ``cic_id`` column, a cheaper place to
-    sample the id range bounds than the de-duplicated rows.
+    ``key_sample`` may give the raw ``cic_id`` column, whose distinct values
+    are the survivors' ids; the id ranges are then sized from it instead of
+    from a second pass over the de-duplicated rows.
     """
-    return rank_ids(survivors.select(*IMMIGRANT_COLUMNS), "cic_id", n_buckets=n_buckets, bounds_from=key_sample)
+    return rank_ids(survivors.select(*IMMIGRANT_COLUMNS), "cic_id", n_buckets=n_buckets, keys_from=key_sample)
 
 
 def dim_flight_details(
     survivors: DataFrame, n_buckets: int | None = None, key_sample: DataFrame | None = None
 ) -> DataFrame:
     """Flight number and airline per arrival with ``id``, the rank of ``cic_id``."""
-    return rank_ids(survivors.select(*FLIGHT_COLUMNS), "cic_id", n_buckets=n_buckets, bounds_from=key_sample)
+    return rank_ids(survivors.select(*FLIGHT_COLUMNS), "cic_id", n_buckets=n_buckets, keys_from=key_sample)
 
 
 def dim_countries(entries: DataFrame) -> DataFrame:
