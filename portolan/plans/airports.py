@@ -119,7 +119,7 @@ def airport_clusters(
                 F.lit(None).cast("double").alias("centre_latitude"),
             ).limit(0)
         vec = VectorAssembler(inputCols=["lon", "lat"], outputCol="features").transform(cached)
-        model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0).fit(vec)
+        model = KMeans(k=k, seed=seed, maxIter=10, tol=1e-4).fit(vec)
         centres = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
         for _ in range(max_rounds):
             means = (
