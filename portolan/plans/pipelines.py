@@ -116,10 +116,9 @@ def immigration_tables(spark: SparkSession, src: Sources, names: list[str] | Non
             raise KeyCheckError("cic_id is not unique in fact_immigration")
         builders = {
             "fact_immigration": lambda: fact,
-            "dim_immigrants": lambda: model.dim_immigrants(survivors, src.n_buckets, src.renamed.select("cic_id")),
-            "dim_flight_details": lambda: model.dim_flight_details(
-                survivors, src.n_buckets, src.renamed.select("cic_id")
-            ),
+            # The checkpointed survivors are cheap to reread, so ids are sized from them.
+            "dim_immigrants": lambda: model.dim_immigrants(survivors, src.n_buckets),
+            "dim_flight_details": lambda: model.dim_flight_details(survivors, src.n_buckets),
         }
         out.update({n: builders[n]() for n in arrival_tables})
     if "dim_countries" in names:
