@@ -459,3 +459,8 @@ def overstay_rate_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Share of admitted arrivals who overstayed, per country of residence."""
     src = Sources(spark, root)
     return analytics.overstay_rate_by_country(src.arrival_facts, src.country_codes)
+
+
+def overstays_by_visa_type(spark: SparkSession, root: str) -> DataFrame:
+    """Overstay counts and rates per visa type and month of arrival."""
+    return analytics.overstays_by_visa_type(Sources(spark, root).arrival_facts)

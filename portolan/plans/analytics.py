@@ -191,6 +191,30 @@ def overstays(facts: DataFrame) -> DataFrame:
     )
 
 
+def _overstay_flags(facts: DataFrame):
+    """``(admitted_until, overstayed)`` column expressions, with ``as_of`` the latest arrival."""
+    as_of = facts.select(F.max("arrival_date")).scalar()
+    stay_to = mmddyyyy_date("max_stay_date")
+    dep = F.col("departure_date")
+    return stay_to, (dep.isNotNull() & (dep > stay_to)) | (dep.isNull() & (stay_to < as_of))
+
+
+def overstays_by_visa_type(facts: DataFrame) -> DataFrame:
+    """Overstay counts and rates per visa type and month of arrival.
+
+    Over arrivals whose admitted-until date reads as a date; the month is the
+    first day of the arrival date's month (NULL arrival dates form their own
+    group).  Rules as in :func:`overstays`.
+    """
+    stay_to, over = _overstay_flags(facts)
+    return (
+        facts.where(stay_to.isNotNull())
+        .groupBy("visatype", F.trunc("arrival_date", "month").alias("arrival_month"))
+        .agg(F.count(F.lit(1)).alias("n_admitted"), F.count_if(over).alias("n_overstays"))
+        .withColumn("overstay_rate", F.col("n_overstays") / F.col("n_admitted"))
+    )
+
+
 def overstay_rate_by_country(facts: DataFrame, country_codes: DataFrame) -> DataFrame:
     """Share of arrivals with an admitted-until date who overstayed it, per country of residence.
 
@@ -199,10 +223,7 @@ def overstay_rate_by_country(facts: DataFrame, country_codes: DataFrame) -> Data
     Counted per residence code first, then decoded; unknown countries form
     the NULL group.
     """
-    as_of = facts.select(F.max("arrival_date")).scalar()
-    stay_to = mmddyyyy_date("max_stay_date")
-    dep = F.col("departure_date")
-    over = (dep.isNotNull() & (dep > stay_to)) | (dep.isNull() & (stay_to < as_of))
+    stay_to, over = _overstay_flags(facts)
     per_code = (
         facts.where(stay_to.isNotNull())
         .groupBy("res")

@@ -540,3 +540,17 @@ FROM (
 ) f LEFT JOIN country_codes c ON f.res = c.code_num
 WHERE stay_to IS NOT NULL
 GROUP BY c.country"""
+
+OVERSTAYS_BY_VISA_TYPE = _with(ARRIVAL_CTES) + f"""
+SELECT visatype, CAST(date_trunc('month', arrival_date) AS DATE) AS arrival_month,
+       CAST(count(*) AS BIGINT) AS n_admitted,
+       CAST(count(*) FILTER (WHERE (departure_date IS NOT NULL AND departure_date > stay_to)
+                           OR (departure_date IS NULL AND stay_to < as_of)) AS BIGINT) AS n_overstays,
+       count(*) FILTER (WHERE (departure_date IS NOT NULL AND departure_date > stay_to)
+                        OR (departure_date IS NULL AND stay_to < as_of)) / count(*) AS overstay_rate
+FROM (
+    SELECT visatype, arrival_date, departure_date, {_digits_date('max_stay_date', 5, 1, 3)} AS stay_to,
+           (SELECT max(arrival_date) FROM fact) AS as_of
+    FROM facts
+) WHERE stay_to IS NOT NULL
+GROUP BY 1, 2"""

@@ -69,6 +69,7 @@ CASES = {
     "late_delivery_profile": sql.LATE_DELIVERY_PROFILE,
     "lake_arrivals_by_country": sql.ARRIVALS_BY_COUNTRY,
     "overstay_rate_by_country": sql.OVERSTAY_RATE_BY_COUNTRY,
+    "overstays_by_visa_type": sql.OVERSTAYS_BY_VISA_TYPE,
 }
 
 
