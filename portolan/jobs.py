@@ -464,3 +464,16 @@ def overstay_rate_by_country(spark: SparkSession, root: str) -> DataFrame:
 def overstays_by_visa_type(spark: SparkSession, root: str) -> DataFrame:
     """Overstay counts and rates per visa type and month of arrival."""
     return analytics.overstays_by_visa_type(Sources(spark, root).arrival_facts)
+
+
+def lake_orphan_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Each orphan key value of the lake's key relations, with how many rows carry it."""
+    src = Sources(spark, root)
+    return quality.lake_orphan_keys(
+        fact=src.fact,
+        immigrants=src.survivors.select(*model.IMMIGRANT_COLUMNS),
+        flights=src.survivors.select(*model.FLIGHT_COLUMNS),
+        country_codes=src.country_codes,
+        cities=src.dim_cities,
+        arrivals=src.arrivals,
+    )

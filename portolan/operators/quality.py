@@ -108,6 +108,47 @@ def lake_key_relations(
     return out
 
 
+def orphan_keys(relation: str, child: DataFrame, child_key, parent: DataFrame, parent_key) -> DataFrame:
+    """``relation, key, n_rows``: each child key value that matches no parent, with its row count.
+
+    Child rows are counted per key before the anti-join, and the parent is
+    broadcast only after a size check.
+    """
+    per_key = child.where(child_key.isNotNull()).groupBy(child_key.alias("_k")).agg(
+        F.count(F.lit(1)).alias("n_rows")
+    )
+    keys = small_side(parent.select(parent_key.alias("_pk")).where(F.col("_pk").isNotNull()).distinct())
+    orphans = per_key.join(keys, per_key["_k"] == keys["_pk"], "left_anti")
+    return orphans.select(F.lit(relation).alias("relation"), F.col("_k").cast("string").alias("key"), "n_rows")
+
+
+def lake_orphan_keys(
+    fact: DataFrame,
+    immigrants: DataFrame,
+    flights: DataFrame,
+    country_codes: DataFrame,
+    cities: DataFrame,
+    arrivals: DataFrame,
+) -> DataFrame:
+    """The orphan key values behind :func:`lake_key_relations`, one row per relation and key."""
+    parts = [
+        orphan_keys("dim_immigrants.cic_id -> fact_immigration.cic_id",
+                    immigrants, immigrants["cic_id"], fact, fact["cic_id"]),
+        orphan_keys("dim_flight_details.cic_id -> fact_immigration.cic_id",
+                    flights, flights["cic_id"], fact, fact["cic_id"]),
+        orphan_keys("dim_immigrants.cit -> dim_countries.code",
+                    immigrants, immigrants["cit"], country_codes, country_codes["code_num"]),
+        orphan_keys("dim_immigrants.res -> dim_countries.code",
+                    immigrants, immigrants["res"], country_codes, country_codes["code_num"]),
+        orphan_keys("arrivals.i94port -> dim_cities.code",
+                    arrivals, arrivals["i94port"], cities, cities["code"]),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def warn_unless_passed(report: DataFrame, what: str) -> bool:
     """Log a warning for each failing report row; True when all passed.
 

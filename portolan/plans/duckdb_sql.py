@@ -554,3 +554,22 @@ FROM (
     FROM facts
 ) WHERE stay_to IS NOT NULL
 GROUP BY 1, 2"""
+
+
+def _orphan_keys(relation: str, child: str, key: str, parent: str, parent_key: str) -> str:
+    return f"""
+SELECT '{relation}' AS relation, CAST({key} AS VARCHAR) AS key, CAST(count(*) AS BIGINT) AS n_rows
+FROM {child} WHERE {key} IS NOT NULL
+  AND {key} NOT IN (SELECT {parent_key} FROM {parent} WHERE {parent_key} IS NOT NULL)
+GROUP BY {key}"""
+
+
+LAKE_ORPHAN_ROWS = _with(ARRIVAL_CTES, LABEL_CTES) + "\nUNION ALL".join(
+    [
+        _orphan_keys("dim_immigrants.cic_id -> fact_immigration.cic_id", "survivors", "cic_id", "fact", "cic_id"),
+        _orphan_keys("dim_flight_details.cic_id -> fact_immigration.cic_id", "survivors", "cic_id", "fact", "cic_id"),
+        _orphan_keys("dim_immigrants.cit -> dim_countries.code", "survivors", "cit", "country_codes", "code_num"),
+        _orphan_keys("dim_immigrants.res -> dim_countries.code", "survivors", "res", "country_codes", "code_num"),
+        _orphan_keys("arrivals.i94port -> dim_cities.code", "arrivals", "i94port", "cities", "code"),
+    ]
+)

@@ -70,6 +70,7 @@ CASES = {
     "lake_arrivals_by_country": sql.ARRIVALS_BY_COUNTRY,
     "overstay_rate_by_country": sql.OVERSTAY_RATE_BY_COUNTRY,
     "overstays_by_visa_type": sql.OVERSTAYS_BY_VISA_TYPE,
+    "lake_orphan_rows": sql.LAKE_ORPHAN_ROWS,
 }
 
 

@@ -16,6 +16,8 @@ CORE = [
     "arrivals_by_visa_and_mode", "stay_length_by_country", "overstays", "dim_immigrants",
     "dim_countries", "code_label_entries", "foreign_key_check", "arrivals_by_state_demographics",
     "temperature_for_port_cities", "airports_for_ports", "approx_distinct_travellers_by_port",
+    "overstay_rate_by_country", "overstays_by_visa_type", "arrivals_year_over_year",
+    "late_delivery_profile", "lake_orphan_rows", "repeated_arrival_versions",
 ]
 
 
