@@ -394,7 +394,8 @@ def stage_arrival_files(spark: SparkSession, root: str) -> DataFrame:
 def append_arrival_month(spark: SparkSession, root: str) -> DataFrame:
     """Load the earliest delivery month into a new year/month-partitioned fact table."""
     src = Sources(spark, root)
-    first = src.renamed.agg(F.min(F.struct("year", "month")).alias("m")).collect()[0]["m"]
+    months = src.renamed.where(F.col("year").isNotNull() & F.col("month").isNotNull())
+    first = months.agg(F.min(F.struct("year", "month")).alias("m")).collect()[0]["m"]
     return pipelines.append_arrival_month(
         spark, src, run_folder(spark, "fact"), first["year"], first["month"]
     )
