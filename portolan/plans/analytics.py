@@ -18,10 +18,18 @@ from portolan.operators.joins import lookup_join, small_side
 from portolan.sources.labels import numeric_lookup
 
 
-def decode(df: DataFrame, code_col: str, lookup: DataFrame, label: str, out: str | None = None) -> DataFrame:
-    """Left-join ``code_col`` to ``lookup(code_num, label)``; adds ``out`` (default ``label``)."""
+def decode(
+    df: DataFrame, code_col: str, lookup: DataFrame, label: str, out: str | None = None, checked: bool = False
+) -> DataFrame:
+    """Left-join ``code_col`` to ``lookup(code_num, label)``; adds ``out`` (default ``label``).
+
+    ``checked`` says the lookup already went through :func:`small_side`, so
+    its size is not counted again.
+    """
     out = out or label
     side = lookup.select(F.col("code_num").alias("_code_num"), F.col(label).alias(out))
+    if checked:
+        return df.join(side, F.col(code_col) == side["_code_num"], "left").drop("_code_num")
     joined = lookup_join(df, F.col(code_col), side, "_code_num", "left")
     return joined.drop("_code_num")
 
@@ -81,10 +89,14 @@ def arrivals_by_month(fact: DataFrame) -> DataFrame:
 
 
 def arrivals_by_birth_and_residence(facts: DataFrame, country_codes: DataFrame) -> DataFrame:
-    """Arrivals per (country of citizenship, country of residence), both decoded."""
+    """Arrivals per (country of citizenship, country of residence), both decoded.
+
+    The lookup's size is checked once and the checked side serves both joins.
+    """
     per_pair = facts.groupBy("cit", "res").agg(F.count(F.lit(1)).alias("n"))
-    decoded = decode(per_pair, "cit", country_codes, "country", "birth_country")
-    decoded = decode(decoded, "res", country_codes, "country", "residence_country")
+    codes = small_side(country_codes)
+    decoded = decode(per_pair, "cit", codes, "country", "birth_country", checked=True)
+    decoded = decode(decoded, "res", codes, "country", "residence_country", checked=True)
     return decoded.groupBy("birth_country", "residence_country").agg(
         F.sum("n").cast("bigint").alias("n_arrivals")
     )
