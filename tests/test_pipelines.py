@@ -147,3 +147,16 @@ def test_quarantine_puts_every_row_in_one_table(spark, src, tmp_path):
     bad = spark.read.parquet(table_path(out, "arrivals_quarantine")).count()
     assert clean + bad == src.arrivals.count()
     assert report.agg(F.count("*")).first()[0] >= 1
+
+
+def test_wrong_width_fails_the_build_before_writing(spark, data_dir, tmp_path):
+    from portolan.plans import model
+
+    staged = str(tmp_path / "raw")
+    arrivals = spark.read.parquet(f"{data_dir}/sf0.001/arrivals.parquet").drop("visatype")
+    arrivals.write.parquet(f"{staged}/arrivals.parquet")
+    spark.read.parquet(f"{data_dir}/sf0.001/label_lines.parquet").write.parquet(f"{staged}/label_lines.parquet")
+    out = str(tmp_path / "lake")
+    with pytest.raises(model.ColumnCountError):
+        pipelines.build_immigration_tables(spark, Sources(spark, staged), out)
+    assert not storage.exists(spark, out)
