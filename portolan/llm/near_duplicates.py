@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portolan.llm.components import connected_components
@@ -39,6 +39,7 @@ _SHIFT = _SEED.integers(0, 2**64, BANDS * BAND_ROWS, dtype=np.uint64)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
 _CHUNK = 1 << 20
+BLOCK = 512  # texts of one bucket that are compared with as many others in one task
 
 SIGNATURES = (
     "doc_id long, n_shingles long, digest binary, bands array<long>, signature binary"
@@ -210,49 +211,93 @@ def _verified(pairs: DataFrame, signed: DataFrame, documents: DataFrame) -> Data
     )
 
 
-def _links(signed: DataFrame, documents: DataFrame) -> DataFrame:
+def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        at = 0
+        for texts in _chunks(_bytes_of(batch.column("text"))):
+            sets = pa.array([s.tobytes() for s in shingle_sets(texts)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(at, len(texts)), sets], names=["id", "shingles"])
+            at += len(texts)
+
+
+def similar(sets: list[np.ndarray]) -> np.ndarray:
+    """Which pairs of non-empty shingle sets are similar enough, from exact intersection sizes."""
+    sizes = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    values, place = np.unique(np.concatenate(sets), return_inverse=True)
+    order = np.argsort(place, kind="stable")
+    owner, place = owner[order], place[order]
+    common = np.zeros((len(sets), len(sets)), dtype=np.int64)
+    step = 4096
+    for low in range(0, len(values), step):
+        first, last = np.searchsorted(place, [low, low + step])
+        has = np.zeros((len(sets), step), dtype=np.float32)
+        has[owner[first:last], place[first:last] - low] = 1
+        common += (has @ has.T).astype(np.int64)
+    return 100 * common >= MIN_PERCENT * (sizes[:, None] + sizes[None, :] - common)
+
+
+def _joining_links(group: pa.Table) -> pa.Table:
+    """Links between the members of two blocks that join different components, one for each joining."""
+    ids, labels = (group.column(c).to_numpy().copy() for c in ("id", "root"))
+    near = similar([np.frombuffer(s, dtype=np.uint64) for s in group.column("shingles").to_pylist()])
+    links = []
+    for k in range(len(ids)):
+        others = np.flatnonzero(near[k] & (labels != labels[k]))
+        for label, first in zip(*np.unique(labels[others], return_index=True), strict=True):
+            links.append((ids[k], ids[others[first]]))
+            labels[labels == label] = labels[k]
+    return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([x for _, x in links], pa.int64())})
+
+
+def _links_in_blocks(members: DataFrame, documents: DataFrame) -> DataFrame:
+    """Links across components among the ``members`` (``key``, ``id``, ``root``) of each bucket.
+
+    Buckets are dealt into blocks of a bounded number of texts, and each pair
+    of blocks is compared as a whole in one task, so a bucket of any size is
+    compared completely while only links that join components are returned.
+    """
+    wanted = small_side(members.select(F.col("id").alias("doc_id")).distinct())
+    sets = written(
+        documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(_set_rows, "id long, shingles binary"),
+        "near-duplicates-sets",
+    )
+    blocks = written(members.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks")), "near-duplicates-blocks")
+    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    placed = members.join(small_side(blocks), "key").withColumn("block", own)
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    return written(
+        placed.withColumn("other", other)
+        .select("key", "id", "root", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+        .join(sets.where("length(shingles) > 0"), "id")
+        .groupBy("key", "i", "j")
+        .applyInArrow(_joining_links, "a long, b long"),
+        "near-duplicates-links",
+    )
+
+
+def _links(signed: DataFrame, documents: DataFrame) -> DataFrame | None:
     """``(id, root)`` of linked texts, given one row of ``signed`` per distinct shingle set.
 
-    Every bucket's members are compared with a few of them, its hubs, which
-    then leave the bucket; what is linked merges into components.  Buckets
-    whose members belong to different components go on, with four times the
-    hubs, until none is left.  So no link is lost, and a large group of
-    similar texts costs pairs in proportion to its size, not to its square.
+    First every bucket's members are compared with its smallest one, which
+    settles most buckets at a cost in proportion to their size.  Those whose
+    members still belong to different components are compared completely.
     """
     keys = signed.select(F.explode("bands").alias("key"), F.col("doc_id").alias("id"))
     shared = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    shared = small_side(written(shared.select("key"), "near-duplicates-keys"))
-    members = written(keys.join(shared, "key", "left_semi").withColumn("root", F.col("id")), "near-duplicates-members")
-    links, hubs = None, 1
-    components = None
-    while not members.isEmpty():
-        in_order = Window.partitionBy("key").orderBy("id")
-        chosen = written(
-            members.withColumn("place", F.row_number().over(in_order)).where(F.col("place") <= hubs),
-            "near-duplicates-hubs",
-        ).select("key", F.col("id").alias("a"), F.col("root").alias("root_a"))
-        pairs = (
-            members.join(chosen, "key")
-            .where((F.col("root") != F.col("root_a")) & (F.col("id") != F.col("a")))
-            .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b"))
-            .distinct()
-        )
-        found = _verified(pairs, signed, documents)
-        links = found if links is None else links.unionByName(found)
-        components = connected_components(links)
-        roots = small_side(components)
-        rest = (
-            members.drop("root")
-            .join(chosen.select("key", F.col("a").alias("id")), ["key", "id"], "left_anti")
-            .join(roots, "id", "left")
-            .withColumn("root", F.coalesce("root", "id"))
-        )
-        rest = written(rest, "near-duplicates-rest")
-        mixed = rest.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        mixed = small_side(written(mixed.select("key"), "near-duplicates-keys"))
-        members = written(rest.join(mixed, "key", "left_semi"), "near-duplicates-members")
-        hubs *= 4
-    return components
+    shared = written(shared.select("key", "low"), "near-duplicates-keys")
+    members = written(keys.join(small_side(shared), "key"), "near-duplicates-members")
+    if members.isEmpty():
+        return None
+    pairs = members.where("id > low").select(F.col("low").alias("a"), F.col("id").alias("b")).distinct()
+    links = _verified(pairs, signed, documents)
+    roots = small_side(connected_components(links))
+    rest = members.where("id > low").select("key", "id").join(roots, "id", "left")
+    rest = written(rest.withColumn("root", F.coalesce("root", "id")), "near-duplicates-rest")
+    mixed = rest.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
+    mixed = small_side(written(mixed.select("key"), "near-duplicates-keys"))
+    rest = written(rest.join(mixed, "key", "left_semi"), "near-duplicates-rest")
+    return connected_components(links.unionByName(_links_in_blocks(rest, documents)))
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
