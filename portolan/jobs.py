@@ -109,7 +109,8 @@ def arrivals_by_country(spark: SparkSession, root: str) -> DataFrame:
 def arrivals_by_country_sql(spark: SparkSession, root: str) -> DataFrame:
     """The country count as SQL with inner joins; unknown countries drop out."""
     src = Sources(spark, root)
-    return analytics.arrivals_by_country_sql(spark, src.fact, src.dim_immigrants, src.dim_countries)
+    immigrants = src.survivors.select(*model.IMMIGRANT_COLUMNS)  # no ids: the statement uses none
+    return analytics.arrivals_by_country_sql(spark, src.fact, immigrants, src.dim_countries)
 
 
 def arrivals_by_country_preview(spark: SparkSession, root: str) -> DataFrame:

@@ -10,8 +10,6 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_SAMPLE_ERROR = 0.001
-
 
 def rank_ids(
     df: DataFrame,
@@ -42,7 +40,8 @@ def rank_ids(
     n_buckets = max(1, n_buckets)
     probs = [i / n_buckets for i in range(1, n_buckets)]
     sample = (keys_from if keys_from is not None else df).select(F.col(key).cast("double").alias(key))
-    bounds = sample.approxQuantile(key, probs, _SAMPLE_ERROR) if probs else []
+    # The error in rank must stay well below a range's share of the rows.
+    bounds = sample.approxQuantile(key, probs, min(0.001, 1 / (4 * n_buckets))) if probs else []
     splits = [float("-inf"), *sorted({b for b in bounds if b == b}), float("inf")]
 
     bucketizer = Bucketizer(splits=splits, inputCol="_k", outputCol="_bucket", handleInvalid="keep")

@@ -24,7 +24,7 @@ def airport_elevation_by_region(open_us: DataFrame) -> DataFrame:
     rows = (
         open_us.select("ident", "iso_region", "elevation_ft")
         .distinct()
-        .withColumn("_elev", int_or_null("elevation_ft"))
+        .withColumn("_elev", int_or_null("elevation_ft").try_cast("int"))
         .where(F.col("_elev").isNotNull())
     )
     return rows.groupBy("iso_region").agg(
@@ -99,13 +99,13 @@ def _nearest(centres: list[tuple[float, float]]) -> Column:
 
 
 def airport_clusters(
-    points: DataFrame, k: int = 20, seed: int = 7, max_rounds: int = 100, tol: float = 1e-9
+    points: DataFrame, k: int = 20, seed: int = 7, tol: float = 1e-7
 ) -> DataFrame:
     """Cluster airports into at most ``k`` groups by longitude and latitude.
 
     Spark ML's distributed k-means gives the starting centres; Lloyd rounds
-    then continue until every centre equals the mean of its members, so each
-    airport ends nearest to its own centre.  Centres are at most ``k``
+    then continue, as many as it takes, until no centre moves by more than
+    ``tol`` degrees, so each airport ends nearest to its own centre.  Centres are at most ``k``
     literals in the assignment expression, so points are never paired with
     centres by a join, and each round brings only ``k`` means to the driver.
     """
@@ -121,7 +121,7 @@ def airport_clusters(
         vec = VectorAssembler(inputCols=["lon", "lat"], outputCol="features").transform(cached)
         model = KMeans(k=k, seed=seed, maxIter=10, tol=1e-4).fit(vec)
         centres = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
-        for _ in range(max_rounds):
+        while True:
             means = (
                 cached.select(_nearest(centres)["i"].alias("i"), "lon", "lat")
                 .groupBy("i")

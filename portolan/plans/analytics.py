@@ -54,11 +54,11 @@ def arrivals_by_country_preview(by_country: DataFrame, n: int = 20) -> DataFrame
 
 ARRIVALS_BY_COUNTRY_STATEMENT = """
 SELECT f.year, f.month, c.country, COUNT(f.cic_id) AS number_of_arrivals
-FROM fact_immigration AS f
-JOIN dim_immigrants AS di ON f.cic_id = di.cic_id
+FROM {fact_immigration} AS f
+JOIN {dim_immigrants} AS di ON f.cic_id = di.cic_id
 JOIN (
     SELECT TRY_CAST(code AS DOUBLE) AS code_num, MIN_BY(country, code) AS country
-    FROM dim_countries
+    FROM {dim_countries}
     WHERE TRY_CAST(code AS DOUBLE) IS NOT NULL
     GROUP BY TRY_CAST(code AS DOUBLE)
 ) AS c ON di.res = c.code_num
@@ -69,14 +69,13 @@ GROUP BY f.year, f.month, c.country
 def arrivals_by_country_sql(
     spark: SparkSession, fact: DataFrame, immigrants: DataFrame, countries: DataFrame
 ) -> DataFrame:
-    """The country count as one SQL statement over the lake tables registered as views.
+    """The country count as one SQL statement over the lake tables, which it takes as arguments.
 
     Inner joins drop arrivals whose residence is NULL or unknown.
     """
-    fact.createOrReplaceTempView("fact_immigration")
-    immigrants.createOrReplaceTempView("dim_immigrants")
-    countries.createOrReplaceTempView("dim_countries")
-    return spark.sql(ARRIVALS_BY_COUNTRY_STATEMENT)
+    return spark.sql(
+        ARRIVALS_BY_COUNTRY_STATEMENT, fact_immigration=fact, dim_immigrants=immigrants, dim_countries=countries
+    )
 
 
 def arrivals_by_month(fact: DataFrame) -> DataFrame:

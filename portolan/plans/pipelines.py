@@ -12,6 +12,7 @@ from __future__ import annotations
 import logging
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -89,7 +90,10 @@ def manifest(spark: SparkSession, out_root: str, names: list[str]) -> DataFrame:
 def write_tables(spark: SparkSession, tables: dict[str, DataFrame], out_root: str, mode: str) -> DataFrame:
     """Write each table under ``out_root`` and return their manifest."""
     for name, df in tables.items():
-        df.write.mode(mode).parquet(table_path(out_root, name))
+        if mode == "overwrite":
+            storage.replace_table(df, table_path(out_root, name))
+        else:
+            df.write.mode(mode).parquet(table_path(out_root, name))
     return manifest(spark, out_root, list(tables))
 
 
@@ -202,10 +206,13 @@ def _schema_pairs(schema: StructType) -> list[tuple[str, str]]:
 
 
 def _read_schema(spark: SparkSession, path: str) -> StructType | None:
+    """The schema stored at ``path``; None if there is no table.  Other read errors are raised."""
     try:
         return spark.read.parquet(path).schema
-    except Exception:  # a folder without readable Parquet files counts as missing
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def _folder_table(folder: str) -> str:
@@ -295,15 +302,15 @@ def resume_lake_build(spark: SparkSession, *, sources: Sources, out_root: str) -
 def stage_arrival_files(spark: SparkSession, inputs: list[str], staging_path: str) -> DataFrame:
     """Validate delivered arrival files against the 28-column schema and stage them as one table.
 
-    The files are read together with schema merging, so a file with another
-    column name or type changes the merged schema and is rejected before
-    anything is written.  Staging replaces any earlier staging at the path.
+    The stored schema of every single file is checked, so one that lacks a
+    column is rejected too, before anything is written.  Staging replaces any
+    earlier staging at the path once it is complete.
     """
-    df = spark.read.option("mergeSchema", "true").parquet(*inputs)
-    got = _schema_pairs(df.schema)
-    if got != schemas.RAW_ARRIVAL_COLUMNS:
-        raise SchemaMismatchError(f"arrival files do not have the 28-column schema: {got}")
-    df.write.mode("overwrite").parquet(staging_path)
+    for file in (f for path in inputs for f in storage.data_files(spark, path)):
+        got = _schema_pairs(spark.read.parquet(file).schema)
+        if got != schemas.RAW_ARRIVAL_COLUMNS:
+            raise SchemaMismatchError(f"{file} does not have the 28-column schema: {got}")
+    storage.replace_table(spark.read.schema(schemas.RAW_ARRIVAL_SCHEMA).parquet(*inputs), staging_path)
     return spark.read.parquet(staging_path)
 
 
@@ -316,7 +323,7 @@ def ingest_sas(
     without one of them fails the job before the staging is replaced.
     """
     rows = read_sas_files(spark, pattern, schemas.RAW_ARRIVAL_SCHEMA, sas_format)
-    rows.write.mode("overwrite").parquet(staging_path)
+    storage.replace_table(rows, staging_path)
     return spark.read.parquet(staging_path)
 
 
@@ -356,15 +363,14 @@ def upsert_arrival_corrections(spark: SparkSession, batch: DataFrame, store_path
 
     The store keeps each record's whole winning row, so later merges can
     break ties by the survivor order.  ``date_logged`` NULL loses to any
-    date.  The merged result is checkpointed before it replaces the store,
-    because it was computed from the files being replaced.
+    date.  The merged store takes the old one's place when it is complete; a
+    failed merge leaves the old one unchanged.
     """
     incoming = batch.withColumn("_logged", yyyymmdd_date("date_logged"))
     if storage.exists(spark, store_path):
         incoming = spark.read.parquet(store_path).unionByName(incoming)
-    shared_folder(spark)
-    merged = latest_per_key(incoming, "cic_id", [F.col("_logged")], model.SURVIVOR_ORDER).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(store_path)
+    merged = latest_per_key(incoming, "cic_id", [F.col("_logged")], model.SURVIVOR_ORDER)
+    storage.replace_table(merged, store_path)
     return upserted_fact(spark.read.parquet(store_path))
 
 

@@ -3,6 +3,10 @@
 Quoting follows RFC 4180, as pandas and most exporters write it: a field
 holding the separator or a quote is quoted, and a quote inside it is doubled.
 
+A quoted field may hold line breaks, so by default one task reads a whole
+file; exports that are known to have none can be split with
+``multi_line=False``.
+
 Types are never inferred: the lake keeps source text unchanged and each job
 reads numbers explicitly where it needs them.  Columns are taken by name,
 because a declared CSV schema would bind by position.
@@ -16,7 +20,7 @@ from portolan.sources.tables import require_columns
 
 
 def read_csv(
-    spark: SparkSession, path: str, sep: str = ",", required: list[str] | None = None
+    spark: SparkSession, path: str, sep: str = ",", required: list[str] | None = None, multi_line: bool = True
 ) -> DataFrame:
     """A headed CSV file or folder as strings; ``required`` columns are selected by name."""
     df = (
@@ -25,14 +29,16 @@ def read_csv(
         .option("inferSchema", False)
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", False)
+        .option("multiLine", multi_line)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return require_columns(df, required, path) if required else df
 
 
 def read_csv_drop_index(
-    spark: SparkSession, path: str, sep: str = ",", required: list[str] | None = None
+    spark: SparkSession, path: str, sep: str = ",", required: list[str] | None = None, multi_line: bool = True
 ) -> DataFrame:
     """A headed CSV export whose first column is a row index; the index is dropped.
 
@@ -40,6 +46,6 @@ def read_csv_drop_index(
     header field.  The index is dropped by position, so its values never
     matter.
     """
-    df = read_csv(spark, path, sep)
+    df = read_csv(spark, path, sep, multi_line=multi_line)
     df = df.drop(df.columns[0])
     return require_columns(df, required, path) if required else df

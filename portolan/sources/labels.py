@@ -5,6 +5,7 @@ The file arrives as rows of ``(line_no, line)``.  A section opens at a line
 Inside a section an entry line reads ``code = 'label'``: the code may be bare
 or quoted and padded with blanks or tabs, and the label is single-quoted
 with ``''`` standing for one quote, so it may hold ``;``, ``=`` or commas.
+Comments may span lines; comment marks inside a quoted text are text.
 
 Everything runs as DataFrame work: section bounds come from the few marker
 lines, lines are attached to their section with a bucketed range join, and
@@ -13,7 +14,7 @@ entries are parsed with regular expressions on the executors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from portolan.functions.text import code_as_number, split_part_or_null, strip_chars
@@ -22,7 +23,9 @@ from portolan.operators.joins import range_join
 SECTION_START = r"^\s*value\s+(\S+)\s*$"
 # code, then '=', then a quoted label; possessive loops keep long lines linear.
 ENTRY = r"^([^=]*+)=[ \t]*+'((?:[^']++|'')*+)'"
+QUOTED = r"'(?:[^']|'')*+'"
 COMMENT = r"/\*.*?\*/"
+OPEN_COMMENT = r"/\*.*$"
 
 COUNTRY_SECTION = "ctrycd"
 PORT_SECTION = "$portcd"
@@ -31,6 +34,46 @@ STATE_SECTION = "addrcd"
 VISA_SECTION = "visacd"
 
 
+def without_comments(lines: DataFrame) -> DataFrame:
+    """``lines`` with comments cut from ``line``; line numbers stay.
+
+    Only lines with a comment mark decide where a comment that spans lines
+    begins and ends; they are a few of a file of fixed size, and are followed
+    in order in one aggregate.
+    """
+    line = F.col("line")
+    after_close = F.when(line.contains("*/"), F.regexp_replace(line, r"^.*?\*/", ""))
+
+    def left_open(text: Column) -> Column:
+        """Whether a comment begins in ``text`` and doesn't end there."""
+        return F.coalesce(F.regexp_replace(text, f"{QUOTED}|{COMMENT}", "").contains("/*"), F.lit(False))
+
+    marks = lines.where(line.contains("/*") | line.contains("*/")).select(
+        "line_no",
+        left_open(line).alias("from_text"),
+        F.when(after_close.isNull(), True).otherwise(left_open(after_close)).alias("from_comment"),
+    )
+    seen = F.aggregate(
+        F.array_sort(F.collect_list(F.struct("line_no", "from_text", "from_comment"))),
+        F.array().cast("array<struct<line_no:bigint,open:boolean>>"),
+        lambda states, m: F.array_append(
+            states,
+            F.struct(
+                m["line_no"].cast("bigint").alias("line_no"),
+                F.when(F.coalesce(F.get(states, F.size(states) - 1)["open"], F.lit(False)), m["from_comment"])
+                .otherwise(m["from_text"])
+                .alias("open"),
+            ),
+        ),
+    )
+    followed = lines.withColumn("_states", marks.agg(seen.alias("states")).scalar())
+    before = F.filter("_states", lambda s: s["line_no"] < F.col("line_no"))
+    inside = F.coalesce(F.get(before, F.size(before) - 1)["open"], F.lit(False))
+    text = F.when(inside, F.coalesce(after_close, F.lit(""))).otherwise(line)
+    plain = F.regexp_replace(F.regexp_replace(text, f"({QUOTED})|{COMMENT}", "$1"), f"({QUOTED})|{OPEN_COMMENT}", "$1")
+    return followed.withColumn("line", plain).drop("_states")
+
+
 def sections(lines: DataFrame) -> DataFrame:
     """``(section, start, end)``: line numbers of each ``value`` line and its closing ``;``.
 
@@ -39,7 +82,7 @@ def sections(lines: DataFrame) -> DataFrame:
     """
     name = F.regexp_extract("line", SECTION_START, 1)
     is_start = F.col("line").rlike(SECTION_START)
-    is_end = F.trim(F.col("line")) == ";"
+    is_end = F.btrim(F.col("line"), F.lit(" \t\r")) == ";"
     markers = lines.where(is_start | is_end).select(
         "line_no", F.when(is_start, name).alias("section")
     )
@@ -60,16 +103,12 @@ def sections(lines: DataFrame) -> DataFrame:
 def entries(lines: DataFrame) -> DataFrame:
     """Every entry line inside a section: ``section, line_no, code, label``.
 
-    Comments are removed first; lines without ``=`` and a quoted label, blank
+    Comments are cut first; lines without ``=`` and a quoted label, blank
     lines and lines outside sections give no row.  Repeated codes all appear.
     """
+    lines = without_comments(lines)
     inside = range_join(lines, "line_no", sections(lines), "start", "end")
-    text = F.regexp_replace("line", COMMENT, "")
-    parsed = inside.select(
-        "section",
-        "line_no",
-        text.alias("_text"),
-    ).where(F.col("_text").rlike(ENTRY))
+    parsed = inside.select("section", "line_no", F.col("line").alias("_text")).where(F.col("_text").rlike(ENTRY))
     return parsed.select(
         "section",
         "line_no",

@@ -8,7 +8,9 @@ No data passes through here.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -26,6 +28,43 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def replace_table(df: DataFrame, path: str) -> str | None:
+    """Write ``df`` as Parquet at ``path``; what stood there is set aside, not deleted.
+
+    The new table is written beside the old one and takes its place only when
+    it is complete, so a job that fails leaves the old table as it was, and
+    ``df`` may read the table that it replaces.  Returns where the old table
+    is now: a hidden sibling folder, for its owner to keep or delete.
+    """
+    spark = df.sparkSession
+    parent, _, name = path.rstrip("/").rpartition("/")
+    tag = uuid.uuid4().hex
+    fresh, aside = f"{parent}/_new-{name}-{tag}", f"{parent}/_previous-{name}-{tag}"
+    df.write.parquet(fresh)
+    fs, target = _fs_and_path(spark, path)
+    path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    had = fs.exists(target)
+    if had and not fs.rename(target, path_of(aside)):
+        raise OSError(f"could not set {path} aside")
+    if not fs.rename(path_of(fresh), target):
+        if had:
+            fs.rename(path_of(aside), target)
+        raise OSError(f"could not move {fresh} to {path}")
+    return aside if had else None
+
+
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The data files at or below ``path``, hidden ones excluded."""
+    fs, p = _fs_and_path(spark, path)
+    found, files = fs.listFiles(p, True), []
+    while found.hasNext():
+        file = found.next().getPath()
+        below = file.toString()[len(fs.makeQualified(p).toString()) :].split("/")
+        if not any(part.startswith(("_", ".")) for part in below if part):
+            files.append(file.toString())
+    return sorted(files)
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write into folder ``path`` committed (its ``_SUCCESS`` marker exists)."""
     return exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")

@@ -22,6 +22,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from portolan import schemas
 from portolan.functions.dates import sas_date
@@ -31,6 +32,7 @@ from portolan.sources import storage
 from portolan.sources.tables import table_path
 
 BATCH = "_batch"
+QUARANTINED_SCHEMA = StructType([*schemas.RAW_ARRIVAL_SCHEMA.fields, StructField("reasons", ArrayType(StringType()))])
 
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 DEFAULT_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
@@ -108,8 +110,13 @@ def run_to_end(
     query.awaitTermination()
 
 
-def survivor_log_path(out_root: str) -> str:
-    return table_path(out_root, "arrival_survivor_versions")
+def survivor_log_path(out_root: str, stream: str) -> str:
+    """Where the stream named ``stream`` keeps its versions; each has a log of its own."""
+    return table_path(out_root, f"{stream}_versions")
+
+
+FACT_LOG = "fact_immigration"
+COUNTRY_LOG = "arrivals_by_country"
 
 
 def stream_dedup_arrivals(
@@ -117,52 +124,69 @@ def stream_dedup_arrivals(
 ) -> DataFrame:
     """Maintain the fact table from a stream; returns it after all available input.
 
-    The sink is a version log of survivors by batch; the fact table is its
-    latest version per ``cic_id``, with dates decoded as in the batch job.
+    Each batch adds the survivors it changed to a version log.  At the end of
+    a run the fact table ``fact_immigration.parquet`` is written from the
+    latest version per ``cic_id``, with dates decoded as in the batch job; the
+    table of the run before is set aside.
     """
-    log_path = survivor_log_path(out_root)
+    log_path = survivor_log_path(out_root, FACT_LOG)
     run_to_end(
         spark,
         best_rows(arrival_stream(spark, input_dir, max_files_per_trigger)),
         f"{out_root.rstrip('/')}/_checkpoints/dedup",
         lambda df, bid: write_batch(df, bid, log_path),
     )
-    return stream_fact(spark, out_root)
+    fact_path = table_path(out_root, "fact_immigration")
+    storage.replace_table(stream_fact(spark, out_root), fact_path)
+    return spark.read.parquet(fact_path)
 
 
 def stream_fact(spark: SparkSession, out_root: str) -> DataFrame:
     """The fact table held by a dedup stream's sink under ``out_root``."""
-    survivors = latest_versions(spark.read.parquet(survivor_log_path(out_root)), ["cic_id"])
+    survivors = latest_versions(spark.read.parquet(survivor_log_path(out_root, FACT_LOG)), ["cic_id"])
     return model.fact_immigration(survivors)
 
 
-def publish_country_counts(spark: SparkSession, sources: Sources, out_root: str) -> DataFrame:
-    """Recompute ``arrivals_by_country.parquet`` from the survivor log and return it."""
-    counts_path = table_path(out_root, "arrivals_by_country")
-    current = latest_versions(spark.read.parquet(survivor_log_path(out_root)), ["cic_id"])
-    analytics.arrivals_by_country(current, sources.country_codes).write.mode("overwrite").parquet(counts_path)
-    return spark.read.parquet(counts_path)
+def publish_country_counts(spark: SparkSession, sources: Sources, out_root: str, batch_id: int) -> None:
+    """Add the counts after batch ``batch_id`` as a snapshot of their own, from the survivor log."""
+    log = spark.read.parquet(survivor_log_path(out_root, COUNTRY_LOG)).where(F.col(BATCH) <= batch_id)
+    counts = analytics.arrivals_by_country(latest_versions(log, ["cic_id"]), sources.country_codes)
+    write_batch(counts, batch_id, country_counts_path(out_root))
+
+
+def country_counts_path(out_root: str) -> str:
+    return table_path(out_root, "arrivals_by_country_snapshots")
+
+
+def country_counts(spark: SparkSession, out_root: str) -> DataFrame:
+    """The newest published counts under ``out_root``; may be read while the stream runs."""
+    newest = latest_snapshot(spark, country_counts_path(out_root))
+    if newest is None:
+        return spark.createDataFrame([], "year double, month double, country string, number_of_arrivals bigint")
+    return newest
 
 
 def stream_arrivals_by_country(
     spark: SparkSession, sources: Sources, input_dir: str, out_root: str,
-    max_files_per_trigger: int | None = None, publish_every: int | None = None,
+    max_files_per_trigger: int | None = None, publish_every: int = 1,
 ) -> DataFrame:
     """Keep arrivals-by-country current as records stream in; each record id counts once.
 
     Each micro-batch appends only the survivors it changed to the version log
-    (work in proportion to the batch).  The counts table
-    ``arrivals_by_country.parquet`` is republished from the log's latest
-    versions at the end of every run and, with ``publish_every``, after every
-    that many batches; republishing reads the whole log, so it is spaced out
-    rather than done per batch.
+    (work in proportion to the batch).  After every ``publish_every`` batches,
+    and at the end of a run, the counts are published as a new snapshot, which
+    :func:`country_counts` reads.  Publishing reads the whole log, so a busy
+    stream may space it out.
     """
-    log_path = survivor_log_path(out_root)
+    log_path = survivor_log_path(out_root, COUNTRY_LOG)
+    last: list[int] = []
 
     def sink(df: DataFrame, bid: int) -> None:
         write_batch(df.select("cic_id", "year", "month", "res"), bid, log_path)
-        if publish_every and (bid + 1) % publish_every == 0:
-            publish_country_counts(df.sparkSession, sources, out_root)
+        last[:] = [bid]
+        if (bid + 1) % publish_every == 0:
+            publish_country_counts(df.sparkSession, sources, out_root, bid)
+            last.clear()
 
     run_to_end(
         spark,
@@ -170,7 +194,9 @@ def stream_arrivals_by_country(
         f"{out_root.rstrip('/')}/_checkpoints/by_country",
         sink,
     )
-    return publish_country_counts(spark, sources, out_root)
+    if last:
+        publish_country_counts(spark, sources, out_root, last[0])
+    return country_counts(spark, out_root)
 
 
 def latest_snapshot(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
@@ -260,4 +286,6 @@ def stream_quarantine_arrivals(
             df.unpersist()
 
     run_to_end(spark, flagged, f"{out_root.rstrip('/')}/_checkpoints/quarantine", sink, "append")
-    return pipelines.quarantine_report(spark.read.parquet(bad_path))
+    if not storage.exists(spark, bad_path):
+        return pipelines.quarantine_report(spark.createDataFrame([], QUARANTINED_SCHEMA))
+    return pipelines.quarantine_report(spark.read.schema(QUARANTINED_SCHEMA).parquet(bad_path))

@@ -49,3 +49,9 @@ def test_clusters_are_a_fixed_point(spark, data_dir):
     for r in out:
         own = (r["lon"] - r["centre_longitude"]) ** 2 + (r["lat"] - r["centre_latitude"]) ** 2
         assert all(own <= (r["lon"] - cx) ** 2 + (r["lat"] - cy) ** 2 + 1e-6 for _, cx, cy in centres)
+
+
+def test_elevations_beyond_an_integer_are_skipped(spark):
+    rows = [("a", "US-AK", "12"), ("b", "US-AK", "99999999999"), ("c", "US-AK", None)]
+    df = spark.createDataFrame(rows, "ident string, iso_region string, elevation_ft string")
+    assert [tuple(r) for r in airports.airport_elevation_by_region(df).collect()] == [("US-AK", 1, 12, 12, 12.0)]

@@ -23,3 +23,10 @@ def test_semicolon_source_selects_columns_by_name(spark, tmp_path):
     path.write_text("Race;City;Count\nAsian;Anchorage;12\n")
     df = read_csv(spark, str(path), sep=";", required=["City", "Count"])
     assert [tuple(r) for r in df.collect()] == [("Anchorage", "12")]
+
+
+def test_line_breaks_and_outer_blanks_survive(spark, tmp_path):
+    # Made-up fields with a line break and blanks at both ends.
+    path = tmp_path / "odd.csv"
+    path.write_text('a,b\n" x ","one\ntwo"\n3,4\n')
+    assert [tuple(r) for r in read_csv(spark, str(path)).collect()] == [(" x ", "one\ntwo"), ("3", "4")]

@@ -60,3 +60,20 @@ def test_unclosed_section_runs_to_end(spark):
     lines = spark.createDataFrame([(0, "value modecd"), (1, "1 = 'Air'"), (2, "2 = 'Sea'")], "line_no bigint, line string")
     assert sorted(tuple(r) for r in labels.entries(lines).collect()) == [
         ("modecd", 1, "1", "Air"), ("modecd", 2, "2", "Sea")]
+
+
+def test_comments_quotes_and_tabs(spark):
+    lines = [
+        "value modecd",
+        "/* withdrawn:",
+        "   7 = 'GONE'",
+        "   still withdrawn */ 1 = 'AIR /* NOT A COMMENT */ C'",
+        "2 /* code */ = 'SEA' /* opens",
+        "value other",
+        "*/",
+        "\t;\t",
+        "3 = 'OUTSIDE'",
+    ]
+    frame = spark.createDataFrame(list(enumerate(lines)), "line_no bigint, line string")
+    assert sorted(tuple(r) for r in labels.entries(frame).collect()) == [
+        ("modecd", 3, "1", "AIR /* NOT A COMMENT */ C"), ("modecd", 4, "2", "SEA")]

@@ -160,3 +160,24 @@ def test_wrong_width_fails_the_build_before_writing(spark, data_dir, tmp_path):
     with pytest.raises(model.ColumnCountError):
         pipelines.build_immigration_tables(spark, Sources(spark, staged), out)
     assert not storage.exists(spark, out)
+
+
+def test_one_file_short_of_a_column_is_rejected_and_staging_kept(spark, tmp_path):
+    whole, short, staging = (str(tmp_path / n) for n in ("whole", "short", "staging"))
+    frame(spark, [arrival(1.0)]).write.parquet(whole)
+    frame(spark, [arrival(2.0)]).drop("visatype").write.parquet(short)
+    pipelines.stage_arrival_files(spark, [whole], staging)
+    with pytest.raises(pipelines.SchemaMismatchError):
+        pipelines.stage_arrival_files(spark, [whole, short], staging)
+    assert [r.cicid for r in spark.read.parquet(staging).collect()] == [1.0]
+
+
+def test_a_failed_replacement_leaves_the_old_table(spark, tmp_path):
+    path = str(tmp_path / "table")
+    storage.replace_table(spark.range(3), path)
+    with pytest.raises(Exception, match="stop"):
+        storage.replace_table(spark.range(9).select(F.when(F.col("id") > 5, F.raise_error("stop")).alias("id")), path)
+    assert spark.read.parquet(path).count() == 3
+    aside = storage.replace_table(spark.read.parquet(path).where("id > 0"), path)
+    assert spark.read.parquet(path).count() == 2
+    assert spark.read.parquet(aside).count() == 3
