@@ -479,3 +479,13 @@ def lake_orphan_rows(spark: SparkSession, root: str) -> DataFrame:
         cities=src.dim_cities,
         arrivals=src.arrivals,
     )
+
+
+def visitors_present_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """How many visitors were in the country on each day, per state of address."""
+    return analytics.visitors_present_by_day(Sources(spark, root).arrival_facts)
+
+
+def return_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Every traveller's visits in order, with the time spent away between them."""
+    return analytics.return_visits(Sources(spark, root).arrival_facts)

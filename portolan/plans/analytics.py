@@ -387,3 +387,46 @@ def arrivals_by_country_from_lake(fact: DataFrame, immigrants: DataFrame, countr
         immigrants.select("cic_id", "res"), "cic_id", "left"
     )
     return arrivals_by_country(per_arrival, numeric_lookup(countries, "country"))
+
+
+def visitors_present_by_day(facts: DataFrame) -> DataFrame:
+    """Arrivals, departures and visitors present per US state of address and day with either.
+
+    Rows without an arrival date, or that depart before they arrive, don't
+    count; a row without a departure stays present.  Events are summed per
+    state and day first, so the running total sees one row for each.
+    """
+    stays = facts.where(
+        F.col("arrival_date").isNotNull()
+        & (F.col("departure_date").isNull() | (F.col("departure_date") >= F.col("arrival_date")))
+    )
+    events = stays.select(
+        F.upper("address").alias("state_code"),
+        F.explode(
+            F.array(
+                F.struct(F.col("arrival_date").alias("day"), F.lit(1).alias("came"), F.lit(0).alias("left")),
+                F.struct(F.col("departure_date").alias("day"), F.lit(0).alias("came"), F.lit(1).alias("left")),
+            )
+        ).alias("e"),
+    ).where("e.day is not null")
+    per_day = events.groupBy("state_code", F.col("e.day").alias("day")).agg(
+        F.sum("e.came").alias("n_arrived"), F.sum("e.left").alias("n_departed")
+    )
+    so_far = Window.partitionBy("state_code").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_day.withColumn("n_present", F.sum(F.col("n_arrived") - F.col("n_departed")).over(so_far))
+
+
+def return_visits(facts: DataFrame) -> DataFrame:
+    """Each arrival in its traveller's history: visit number, visit before, days away in between.
+
+    Visits of one admission number are ordered by arrival date (NULL last),
+    then by record id.
+    """
+    history = Window.partitionBy("admission_number").orderBy(F.col("arrival_date").asc_nulls_last(), "cic_id")
+    return facts.select(
+        "cic_id",
+        "admission_number",
+        F.row_number().over(history).alias("visit_number"),
+        F.lag("cic_id").over(history).alias("previous_cic_id"),
+        F.date_diff("arrival_date", F.lag("departure_date").over(history)).alias("days_away"),
+    )
