@@ -8,17 +8,19 @@ folder inside ``spark.checkpoint.dir`` unless given an output root.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portolan.functions.dates import iso_text, mmddyyyy_date, sas_date, yyyymmdd_date
 from portolan.functions.text import US_COVERAGE_ALIASES
 from portolan.operators import quality
-from portolan.plans import airports, analytics, approx, climate, demography, forecast, model, models, pipelines
+from portolan.plans import airports, analytics, approx, climate, demography, enriched, forecast, model, models, pipelines
 from portolan.plans.context import Sources
 from portolan.session import run_folder
 from portolan.sources import labels as L
-from portolan.sources.tables import table_path
+from portolan.sources.tables import read_parquet, table_path
 
 # --- lake tables ------------------------------------------------------------
 
@@ -489,3 +491,25 @@ def visitors_present_by_day(spark: SparkSession, root: str) -> DataFrame:
 def return_visits(spark: SparkSession, root: str) -> DataFrame:
     """Every traveller's visits in order, with the time spent away between them."""
     return analytics.return_visits(Sources(spark, root).arrival_facts)
+
+
+def arrivals_enriched(spark: SparkSession, root: str) -> DataFrame:
+    """Write every arrival with its country and its port city's people, airports and climate into a new folder."""
+    return enriched.arrivals_enriched(spark, Sources(spark, root), run_folder(spark, "arrivals-enriched"))
+
+
+def arrivals_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals per country for the last three known months and the next three."""
+    return forecast.arrivals_forecast(arrivals_by_country(spark, root))
+
+
+def load_arrival_months(spark: SparkSession, root: str) -> DataFrame:
+    """Load all delivery months into a new year/month-partitioned fact table; report each month."""
+    return pipelines.load_arrival_months(spark, Sources(spark, root), run_folder(spark, "fact"))
+
+
+def profile_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Missing, distinct and repeated values of every column of the five source tables."""
+    names = ["arrivals", "label_lines", "demographics", "airports", "temperatures"]
+    profiles = [quality.column_profile(read_parquet(spark, table_path(root, n)), n) for n in names]
+    return reduce(DataFrame.unionByName, profiles)

@@ -193,3 +193,39 @@ def contract_report(
         "table string, position int, expected_name string, expected_type string, "
         "actual_name string, actual_type string, passed boolean",
     )
+
+
+def column_profile(df: DataFrame, table: str) -> DataFrame:
+    """Missing and distinct values of every column of ``df``, and its repeated rows.
+
+    NULL, NaN, empty text and text of spaces only are missing.  Values are
+    counted per column and value first, which folds repeats before the
+    shuffle.
+    """
+
+    def value(field) -> Column:
+        column = F.col(f"`{field.name}`")
+        if field.dataType.typeName() in ("double", "float"):
+            column = F.when(~F.isnan(column), column + F.lit(0.0))  # -0.0 becomes 0.0
+        text = column.cast("string")
+        return F.when(F.trim(text) != "", text)
+
+    cells = F.array(*[F.struct(F.lit(f.name).alias("column"), value(f).alias("value")) for f in df.schema])
+    found = (
+        df.select(F.explode(cells).alias("cell"))
+        .groupBy("cell.column", "cell.value")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("column")
+        .agg(
+            F.sum("n").alias("n_rows"),
+            F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("n_missing"),
+            F.count("value").alias("n_distinct"),
+        )
+    )
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column string")
+    n_distinct_rows = df.distinct().select(F.count(F.lit(1))).scalar()
+    counts = names.join(found, "column", "left").na.fill(0)
+    return counts.select(
+        F.lit(table).alias("table"), "column", "n_rows", "n_missing", "n_distinct",
+        (F.col("n_rows") - n_distinct_rows).alias("n_repeated_rows"),
+    )

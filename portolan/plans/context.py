@@ -11,10 +11,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from portolan import schemas
 from portolan.functions.dates import sas_date
 from portolan.plans import model
+from portolan.operators.keys import rank_ids
+from portolan.sources import delivered, tables
 from portolan.sources import labels as L
-from portolan.sources import tables
 
 
 class Sources:
@@ -52,6 +54,11 @@ class Sources:
     def temperatures(self) -> DataFrame:
         return tables.temperatures(self.spark, self.root)
 
+    def check_columns(self) -> None:
+        """Open every source, so that one without its columns fails before any work."""
+        for name in ("renamed", "label_lines", "demographics", "airports", "temperatures"):
+            getattr(self, name)
+
     # arrivals
     @cached_property
     def renamed(self) -> DataFrame:
@@ -62,6 +69,11 @@ class Sources:
     def survivors(self) -> DataFrame:
         return model.arrival_survivors(self.renamed)
 
+    @cached_property
+    def ranked_survivors(self) -> DataFrame:
+        """Surviving rows with ``id``, the rank of ``cic_id``, in front."""
+        return rank_ids(self.survivors, "cic_id", n_buckets=self.n_buckets, keys_from=self.renamed.select("cic_id"))
+
     @cached_property
     def arrival_facts(self) -> DataFrame:
         """Surviving rows with both day counts decoded to dates; all other columns as given."""
@@ -147,3 +159,50 @@ class Sources:
             "dim_temperature": self.dim_temperature,
         }
 
+
+class DeliveredSources(Sources):
+    """Sources in the formats they are delivered in, each at a path of its own.
+
+    ``arrivals`` are Parquet files, ``labels`` is the code-label text file and
+    the others are CSV exports.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        *,
+        arrivals: str,
+        labels: str,
+        demographics: str,
+        airports: str,
+        temperatures: str,
+        n_buckets: int | None = None,
+    ):
+        super().__init__(spark, arrivals, n_buckets)
+        self.paths = {
+            "labels": labels, "demographics": demographics, "airports": airports, "temperatures": temperatures,
+        }
+
+    @cached_property
+    def arrivals_file(self) -> DataFrame:
+        return tables.read_parquet(self.spark, self.root)
+
+    @cached_property
+    def arrivals(self) -> DataFrame:
+        return tables.require_columns(self.arrivals_file, [n for n, _ in schemas.RAW_ARRIVAL_COLUMNS], "arrivals")
+
+    @cached_property
+    def label_lines(self) -> DataFrame:
+        return delivered.label_lines(self.spark, self.paths["labels"])
+
+    @cached_property
+    def demographics(self) -> DataFrame:
+        return delivered.demographics(self.spark, self.paths["demographics"])
+
+    @cached_property
+    def airports(self) -> DataFrame:
+        return delivered.airports(self.spark, self.paths["airports"])
+
+    @cached_property
+    def temperatures(self) -> DataFrame:
+        return delivered.temperatures(self.spark, self.paths["temperatures"])

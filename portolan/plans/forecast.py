@@ -63,3 +63,31 @@ def temperature_forecast(
         forecast.alias("forecast_temperature"),
         F.coalesce(F.col("n_normal_readings"), F.lit(0)).cast("bigint").alias("n_normal_readings"),
     )
+
+
+def arrivals_forecast(by_country: DataFrame, horizon: int = 3) -> DataFrame:
+    """Monthly arrivals of each country, forecast as those of the same month a year before.
+
+    Covers the last ``horizon`` known months, held out to compare with their
+    counts, and as many after them.  Months without arrivals count 0; groups
+    that name no calendar month are left out.
+    """
+    year, number = F.col("year").try_cast("int"), F.col("month").try_cast("int")
+    named = by_country.where((year == F.col("year")) & (number == F.col("month")) & year.between(1, 9999) & number.between(1, 12))
+    monthly = named.select(
+        "country", F.make_date(year, number, F.lit(1)).alias("month"), F.col("number_of_arrivals").alias("n")
+    )
+    last = monthly.select(F.max("month")).scalar()
+    known = monthly.groupBy("country").agg(F.map_from_entries(F.collect_list(F.struct("month", "n"))).alias("known"))
+    months = F.sequence(F.add_months(last, 1 - horizon), F.add_months(last, horizon), F.expr("interval 1 month"))
+
+    def count(month):
+        return F.coalesce(F.try_element_at("known", month), F.lit(0))
+
+    return known.select("country", "known", F.explode(months).alias("month")).select(
+        "country",
+        "month",
+        (F.col("month") <= last).alias("held_out"),
+        F.when(F.col("month") <= last, count(F.col("month"))).alias("n_arrivals"),
+        count(F.add_months("month", -12)).cast("double").alias("forecast"),
+    )

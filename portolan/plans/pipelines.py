@@ -10,10 +10,11 @@ and fails if any exists; ``overwrite`` replaces them.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,7 +26,7 @@ from portolan.operators.dedup import latest_per_key
 from portolan.operators.joins import small_side
 from portolan.plans import model
 from portolan.plans.context import Sources
-from portolan.session import shared_folder
+from portolan.session import run_folder
 from portolan.sources import storage
 from portolan.sources.sas import read_sas_files
 from portolan.sources.tables import table_path
@@ -103,9 +104,8 @@ def write_tables(spark: SparkSession, tables: dict[str, DataFrame], out_root: st
 def immigration_tables(spark: SparkSession, src: Sources, names: list[str] | None = None) -> dict[str, DataFrame]:
     """The arrival fact, both per-arrival dimensions and both lookups, after the key checks.
 
-    The de-duplicated arrivals are checkpointed into the shared folder once
-    and all three arrival tables are projected from that copy, so the
-    shuffle that picks survivors runs once.  The uniqueness of ``cic_id`` in
+    The de-duplicated arrivals are ranked and written into the shared folder
+    once, and all three arrival tables are projected from that copy.  The uniqueness of ``cic_id`` in
     raw arrivals is only reported; in the fact it must hold.
     """
     names = names or IMMIGRATION_TABLES
@@ -113,16 +113,19 @@ def immigration_tables(spark: SparkSession, src: Sources, names: list[str] | Non
     arrival_tables = [n for n in names if n in IMMIGRATION_TABLES[:3]]
     out: dict[str, DataFrame] = {}
     if arrival_tables:
-        shared_folder(spark)
-        survivors = src.survivors.checkpoint(eager=True) if len(arrival_tables) > 1 else src.survivors
-        fact = model.fact_immigration(survivors)
+        if len(arrival_tables) > 1:
+            path = run_folder(spark, "arrival-records")
+            src.ranked_survivors.write.parquet(path)
+            records = spark.read.parquet(path)
+            fact = model.fact_immigration(records)
+        else:
+            records, fact = src.ranked_survivors, src.fact
         if not quality.warn_unless_passed(quality.key_report(fact, "cic_id", "fact"), "fact key check"):
             raise KeyCheckError("cic_id is not unique in fact_immigration")
         builders = {
             "fact_immigration": lambda: fact,
-            # The checkpointed survivors are cheap to reread, so ids are sized from them.
-            "dim_immigrants": lambda: model.dim_immigrants(survivors, src.n_buckets),
-            "dim_flight_details": lambda: model.dim_flight_details(survivors, src.n_buckets),
+            "dim_immigrants": lambda: records.select("id", *model.IMMIGRANT_COLUMNS),
+            "dim_flight_details": lambda: records.select("id", *model.FLIGHT_COLUMNS),
         }
         out.update({n: builders[n]() for n in arrival_tables})
     if "dim_countries" in names:
@@ -192,7 +195,8 @@ def build_temperature_table(spark: SparkSession, src: Sources, out_root: str, mo
 
 
 def build_lake(spark: SparkSession, *, sources: Sources, out_root: str, mode: str = "errorifexists") -> DataFrame:
-    """Build all ten tables with one save mode; every target is checked before the first write."""
+    """Build all ten tables with one save mode; targets and source columns are checked before the first write."""
+    sources.check_columns()
     check_targets(spark, out_root, schemas.LAKE_TABLES, mode)
     parts = [_build_group(spark, sources, g, out_root, mode) for g in GROUPS]
     return reduce(DataFrame.unionByName, parts)
@@ -358,6 +362,46 @@ def read_fact_month(spark: SparkSession, fact_root: str, year: float, month: flo
     return part.select(*FACT_SCHEMA.fieldNames())
 
 
+def _stored_months(spark: SparkSession, fact_root: str) -> dict[tuple[float, float], int]:
+    """Row counts of a fact table by (year, month)."""
+    if not storage.exists(spark, fact_root):
+        return {}
+    counts = spark.read.schema(FACT_SCHEMA).parquet(fact_root).groupBy("year", "month").count()
+    return {(r["year"], r["month"]): r["count"] for r in counts.collect()}  # one row per month
+
+
+def load_arrival_months(
+    spark: SparkSession, src: Sources, fact_root: str, again: Iterable[tuple[float, float]] = ()
+) -> DataFrame:
+    """Load every delivery month that a fact table lacks, and those in ``again``; report all months.
+
+    A month is complete when the table holds as many rows as the month has
+    record ids, so one whose load broke off, or that got more records since,
+    is loaded anew.  ``n_new_records`` counts ids that no earlier month has.
+    """
+    per_id = src.renamed.groupBy("year", "month", "cic_id").agg(F.count(F.lit(1)).alias("n"))
+    month = F.struct("year", "month")
+    is_new = month == F.min(month).over(Window.partitionBy("cic_id"))
+    months = (
+        per_id.withColumn("is_new", is_new)
+        .groupBy("year", "month")
+        .agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_ids"), F.count_if("is_new").alias("n_new"))
+        .orderBy("year", "month")
+        .collect()  # one row per month
+    )
+    stored, named = _stored_months(spark, fact_root), set(again)
+    for m in months:
+        key = (m["year"], m["month"])
+        if key in named or stored.get(key) != m["n_ids"]:
+            log.info("loading month %s", key)
+            append_arrival_month(spark, src, fact_root, *key)
+    stored = _stored_months(spark, fact_root)
+    return spark.createDataFrame(
+        [(m["year"], m["month"], m["n_rows"], stored[m["year"], m["month"]], m["n_new"]) for m in months],
+        "year double, month double, n_rows bigint, n_records bigint, n_new_records bigint",
+    )
+
+
 def upsert_arrival_corrections(spark: SparkSession, batch: DataFrame, store_path: str) -> DataFrame:
     """Merge renamed arrival rows into a stored fact by ``cic_id``; the latest logged version wins.
 

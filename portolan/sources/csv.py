@@ -7,6 +7,8 @@ A quoted field may hold line breaks, so by default one task reads a whole
 file; exports that are known to have none can be split with
 ``multi_line=False``.
 
+An empty field is NULL, a quoted empty one is empty text.
+
 Types are never inferred: the lake keeps source text unchanged and each job
 reads numbers explicitly where it needs them.  Columns are taken by name,
 because a declared CSV schema would bind by position.
@@ -18,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from portolan.sources.tables import require_columns
 
+NEVER_WRITTEN = "\0"  # as text for NULL, so that quoted empty fields stay texts
+
 
 def read_csv(
     spark: SparkSession, path: str, sep: str = ",", required: list[str] | None = None, multi_line: bool = True
@@ -29,6 +33,7 @@ def read_csv(
         .option("inferSchema", False)
         .option("quote", '"')
         .option("escape", '"')
+        .option("nullValue", NEVER_WRITTEN)
         .option("multiLine", multi_line)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
