@@ -2,6 +2,11 @@
 
     spark-submit portolan/cli.py run arrivals_by_country --root s3a://raw --out s3a://reports/by_country
     spark-submit portolan/cli.py build-lake --root s3a://raw --out s3a://lake [--overwrite]
+    spark-submit portolan/cli.py build-lake-from-files --arrivals s3a://in/arrivals --labels s3a://in/labels.txt
+        --demographics s3a://in/cities.csv --airports s3a://in/airports.csv --temperatures s3a://in/temps.csv --out s3a://lake
+    spark-submit portolan/cli.py resume-lake --root s3a://raw --out s3a://lake
+    spark-submit portolan/cli.py load-months --root s3a://raw --fact s3a://fact [--again 2016-04 ...]
+    spark-submit portolan/cli.py refresh-dashboard --lake s3a://lake --out s3a://reports/dashboard
     spark-submit portolan/cli.py audit --lake s3a://lake
     spark-submit portolan/cli.py list
 
@@ -18,6 +23,9 @@ import inspect
 import sys
 
 
+DELIVERED = ("arrivals", "labels", "demographics", "airports", "temperatures")
+
+
 def _job_names() -> list[str]:
     from portolan import jobs
 
@@ -27,6 +35,11 @@ def _job_names() -> list[str]:
     )
 
 
+def _month(text: str) -> tuple[float, float]:
+    year, month = text.split("-")
+    return float(year), float(month)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="portolan", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -39,6 +52,21 @@ def main(argv: list[str] | None = None) -> int:
     build.add_argument("--root", required=True)
     build.add_argument("--out", required=True)
     build.add_argument("--overwrite", action="store_true")
+    files = sub.add_parser("build-lake-from-files", help="build the lake from CSV, text and Parquet files as delivered")
+    for source in DELIVERED:
+        files.add_argument(f"--{source}", required=True)
+    files.add_argument("--out", required=True)
+    files.add_argument("--overwrite", action="store_true")
+    resume = sub.add_parser("resume-lake", help="finish an interrupted lake build")
+    resume.add_argument("--root", required=True)
+    resume.add_argument("--out", required=True)
+    months = sub.add_parser("load-months", help="load the delivery months that a fact table lacks")
+    months.add_argument("--root", required=True)
+    months.add_argument("--fact", required=True, help="fact table partitioned by year and month")
+    months.add_argument("--again", nargs="*", type=_month, default=[], metavar="YYYY-MM", help="months to load again")
+    dash = sub.add_parser("refresh-dashboard", help="write the dashboard table from a written lake")
+    dash.add_argument("--lake", required=True)
+    dash.add_argument("--out", required=True)
     audit = sub.add_parser("audit", help="audit a written lake")
     audit.add_argument("--lake", required=True)
     sub.add_parser("list", help="list the job names")
@@ -51,8 +79,8 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     from portolan import jobs
-    from portolan.plans import pipelines
-    from portolan.plans.context import Sources
+    from portolan.plans import dashboard, pipelines
+    from portolan.plans.context import DeliveredSources, Sources
 
     spark = SparkSession.builder.appName(f"portolan {args.command}").getOrCreate()
     if args.command == "run":
@@ -63,9 +91,20 @@ def main(argv: list[str] | None = None) -> int:
             result.write.mode("overwrite").parquet(args.out)
         else:
             result.show(args.show, truncate=False)
-    elif args.command == "build-lake":
+    elif args.command in ("build-lake", "build-lake-from-files"):
+        if args.command == "build-lake":
+            sources = Sources(spark, args.root)
+        else:
+            sources = DeliveredSources(spark, **{name: getattr(args, name) for name in DELIVERED})
         mode = "overwrite" if args.overwrite else "errorifexists"
-        pipelines.build_lake(spark, sources=Sources(spark, args.root), out_root=args.out, mode=mode).show()
+        pipelines.build_lake(spark, sources=sources, out_root=args.out, mode=mode).show()
+    elif args.command == "resume-lake":
+        pipelines.resume_lake_build(spark, sources=Sources(spark, args.root), out_root=args.out).show()
+    elif args.command == "load-months":
+        report = pipelines.load_arrival_months(spark, Sources(spark, args.root), args.fact, args.again)
+        report.show(report.count())
+    elif args.command == "refresh-dashboard":
+        dashboard.refresh_dashboard(spark, args.lake, args.out)
     elif args.command == "audit":
         pipelines.audit_lake(spark, args.lake).show(truncate=False)
     return 0

@@ -1,3 +1,4 @@
+from arrival_rows import arrival, frame
 from portolan import cli
 
 
@@ -11,3 +12,11 @@ def test_run_writes_a_job_result(spark, data_dir, tmp_path):
     out = str(tmp_path / "by_month")
     assert cli.main(["run", "arrivals_by_month", "--root", f"{data_dir}/sf0.001", "--out", out]) == 0
     assert spark.read.parquet(out).columns == ["month", "year", "number_of_arrivals"]
+
+
+def test_month_loads_take_months_to_load_again(spark, tmp_path):
+    raw, fact = str(tmp_path / "raw"), str(tmp_path / "fact")
+    frame(spark, [arrival(1.0), arrival(2.0, month=5.0)]).write.parquet(f"{raw}/arrivals.parquet")
+    for extra in ([], ["--again", "2016-04"]):
+        assert cli.main(["load-months", "--root", raw, "--fact", fact, *extra]) == 0
+    assert spark.read.parquet(fact).count() == 2
