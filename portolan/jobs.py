@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from portolan.functions.dates import iso_text, mmddyyyy_date, sas_date, yyyymmdd_date
 from portolan.functions.text import US_COVERAGE_ALIASES
 from portolan.operators import quality
+from portolan.plans import airport_climate as nearest_climate
 from portolan.plans import airports, analytics, approx, climate, demography, enriched, forecast, model, models, pipelines
 from portolan.plans.context import Sources
 from portolan.session import run_folder
@@ -321,6 +322,12 @@ def airport_clusters(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     return airports.airport_clusters(airports.airport_points(Sources(spark, root).airports_stats), k)
 
 
+def airport_climate(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly climate of open US airports, from the nearest place with temperature readings."""
+    src = Sources(spark, root)
+    return nearest_climate.airport_climate(airports.airport_points(src.airports_stats), src.dim_temperature)
+
+
 # --- approximate aggregates ---------------------------------------------------
 
 

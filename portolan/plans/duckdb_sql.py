@@ -345,6 +345,38 @@ FROM cities c JOIN readings r ON lower(trim(r.City)) = lower(trim(c.city))
 WHERE c.state IS NOT NULL AND {_US.format(c='r.Country')}
 GROUP BY 1, 2"""
 
+AIRPORT_CLIMATE = _with(_READINGS) + f"""
+, places AS (
+    SELECT CAST(regexp_extract(Latitude, '[0-9.]+') AS DOUBLE) * CASE WHEN Latitude LIKE '%S' THEN -1 ELSE 1 END AS lat,
+           CAST(regexp_extract(Longitude, '[0-9.]+') AS DOUBLE) * CASE WHEN Longitude LIKE '%W' THEN -1 ELSE 1 END AS lon,
+           month(date) AS calendar_month, avg(temperature) AS mean_temperature, count(*) AS n_readings
+    FROM readings
+    WHERE regexp_full_match(Latitude, '[0-9]+\\.?[0-9]*[NS]') AND regexp_full_match(Longitude, '[0-9]+\\.?[0-9]*[EW]')
+    GROUP BY ALL
+),
+points AS (
+    SELECT ident, arg_min(lon, coordinates) AS lon, arg_min(lat, coordinates) AS lat
+    FROM (
+        SELECT ident, coordinates, {_number("split_part(coordinates, ',', 1)")} AS lon,
+               {_number("split_part(coordinates, ',', 2)")} AS lat
+        FROM airports WHERE {_OPEN_US} AND len(string_split(coordinates, ',')) = 2
+    )
+    WHERE lon IS NOT NULL AND lat IS NOT NULL GROUP BY ident
+),
+distances AS (
+    SELECT a.ident, p.lat, p.lon, 2 * 6371 * asin(least(1, sqrt(
+               sin(radians(p.lat - a.lat) / 2) ** 2
+               + cos(radians(a.lat)) * cos(radians(p.lat)) * sin(radians(p.lon - a.lon) / 2) ** 2))) AS km
+    FROM points a CROSS JOIN (SELECT DISTINCT lat, lon FROM places) p
+),
+nearest AS (
+    SELECT * FROM distances
+    QUALIFY row_number() OVER (PARTITION BY ident ORDER BY round(km, 6), lat, lon) = 1
+)
+SELECT n.ident, CAST(p.calendar_month AS INTEGER) AS calendar_month, n.km AS distance_km,
+       p.mean_temperature, CAST(p.n_readings AS BIGINT) AS n_readings
+FROM nearest n JOIN places p ON n.lat = p.lat AND n.lon = p.lon"""
+
 ARRIVALS_WITH_ORIGIN_CLIMATE = _with(ARRIVAL_CTES, LABEL_CTES, _READINGS) + """
 SELECT a.year, a.month, a.country, a.number_of_arrivals,
        (SELECT avg(r.temperature) FROM readings r

@@ -53,6 +53,7 @@ CASES = {
     "us_airports_by_region_type": sql.US_AIRPORTS_BY_REGION_TYPE,
     "airport_elevation_by_region": sql.AIRPORT_ELEVATION_BY_REGION,
     "airports_for_ports": sql.AIRPORTS_FOR_PORTS,
+    "airport_climate": sql.AIRPORT_CLIMATE,
     "approx_top_ports": sql.APPROX_TOP_PORTS,
     "build_immigration_tables": sql.BUILD_IMMIGRATION_TABLES,
     "build_city_tables": sql.BUILD_CITY_TABLES,
