@@ -1,6 +1,8 @@
 """Command line for running the jobs, e.g. under ``spark-submit``.
 
     spark-submit portolan/cli.py run arrivals_by_country --root s3a://raw --out s3a://reports/by_country
+    spark-submit portolan/cli.py keep-records --root s3a://raw --out s3a://lake-records
+    spark-submit portolan/cli.py run overstays --root s3a://raw --records s3a://lake-records
     spark-submit portolan/cli.py build-lake --root s3a://raw --out s3a://lake [--overwrite]
     spark-submit portolan/cli.py build-lake-from-files --arrivals s3a://in/arrivals --labels s3a://in/labels.txt
         --demographics s3a://in/cities.csv --airports s3a://in/airports.csv --temperatures s3a://in/temps.csv --out s3a://lake
@@ -46,8 +48,12 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run one job over a source root")
     run.add_argument("job")
     run.add_argument("--root", required=True, help="folder holding the raw sources as <name>.parquet")
+    run.add_argument("--records", help="answer from the arrivals that keep-records wrote here, not from raw ones")
     run.add_argument("--out", help="write the result here as Parquet (replaced if present)")
     run.add_argument("--show", type=int, default=20, help="rows to show when --out is not given")
+    keep = sub.add_parser("keep-records", help="write the de-duplicated arrivals for later runs of analyses")
+    keep.add_argument("--root", required=True)
+    keep.add_argument("--out", required=True)
     build = sub.add_parser("build-lake", help="build the ten-table lake")
     build.add_argument("--root", required=True)
     build.add_argument("--out", required=True)
@@ -80,17 +86,20 @@ def main(argv: list[str] | None = None) -> int:
 
     from portolan import jobs
     from portolan.plans import dashboard, pipelines
-    from portolan.plans.context import DeliveredSources, Sources
+    from portolan.plans.context import DeliveredSources, KeptSources, Sources
 
     spark = SparkSession.builder.appName(f"portolan {args.command}").getOrCreate()
     if args.command == "run":
         if args.job not in _job_names():
             parser.error(f"unknown job {args.job!r}; see 'list'")
-        result = getattr(jobs, args.job)(spark, args.root)
+        source = KeptSources(spark, args.root, args.records) if args.records else args.root
+        result = getattr(jobs, args.job)(spark, source)
         if args.out:
             result.write.mode("overwrite").parquet(args.out)
         else:
             result.show(args.show, truncate=False)
+    elif args.command == "keep-records":
+        pipelines.keep_arrival_records(spark, Sources(spark, args.root), args.out)
     elif args.command in ("build-lake", "build-lake-from-files"):
         if args.command == "build-lake":
             sources = Sources(spark, args.root)

@@ -160,6 +160,24 @@ class Sources:
         }
 
 
+class KeptSources(Sources):
+    """Sources with the de-duplicated arrivals that ``pipelines.keep_arrival_records`` wrote at ``records``.
+
+    Analyses of arrivals then read that table: they open no raw arrivals and
+    need no shuffle to find the surviving rows.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, records: str, n_buckets: int | None = None):
+        super().__init__(spark, root, n_buckets)
+        self.records = records
+
+    @cached_property
+    def survivors(self) -> DataFrame:
+        return tables.require_columns(
+            tables.read_parquet(self.spark, self.records), schemas.ARRIVAL_NAMES, "arrival records"
+        )
+
+
 class DeliveredSources(Sources):
     """Sources in the formats they are delivered in, each at a path of its own.
 

@@ -202,6 +202,15 @@ def build_lake(spark: SparkSession, *, sources: Sources, out_root: str, mode: st
     return reduce(DataFrame.unionByName, parts)
 
 
+def keep_arrival_records(spark: SparkSession, src: Sources, path: str) -> DataFrame:
+    """Write the de-duplicated arrivals, all 28 columns, for ``KeptSources`` to read.
+
+    Earlier records at ``path`` are replaced once the new ones are complete.
+    """
+    storage.replace_table(src.survivors, path)
+    return spark.read.parquet(path)
+
+
 # --- audits -------------------------------------------------------------------
 
 

@@ -1,5 +1,6 @@
 from arrival_rows import arrival, frame
-from portolan import cli
+from conftest import rows
+from portolan import cli, jobs
 
 
 def test_lists_every_job(capsys):
@@ -14,6 +15,17 @@ def test_run_writes_a_job_result(spark, data_dir, tmp_path):
     assert spark.read.parquet(out).columns == ["month", "year", "number_of_arrivals"]
 
 
+def test_kept_records_answer_without_raw_arrivals(spark, data_dir, tmp_path):
+    raw, records, out = f"{data_dir}/sf0.001", str(tmp_path / "records"), str(tmp_path / "counts")
+    assert cli.main(["keep-records", "--root", raw, "--out", records]) == 0
+    labels_only = str(tmp_path / "labels")
+    spark.read.parquet(f"{raw}/label_lines.parquet").write.parquet(f"{labels_only}/label_lines.parquet")
+    for job in ("arrivals_by_country", "overstays"):
+        assert cli.main(["run", job, "--root", labels_only, "--records", records, "--out", out]) == 0
+        want = getattr(jobs, job)(spark, raw)
+        assert want.count() > 0 and sorted(rows(spark.read.parquet(out)), key=str) == sorted(rows(want), key=str)
+
+
 def test_month_loads_take_months_to_load_again(spark, tmp_path):
     raw, fact = str(tmp_path / "raw"), str(tmp_path / "fact")
     frame(spark, [arrival(1.0), arrival(2.0, month=5.0)]).write.parquet(f"{raw}/arrivals.parquet")
