@@ -69,10 +69,15 @@ class Sources:
     def survivors(self) -> DataFrame:
         return model.arrival_survivors(self.renamed)
 
+    @cached_property
+    def record_ids(self) -> DataFrame:
+        """Every record id, perhaps repeated, from the cheapest table that has them all."""
+        return self.renamed.select("cic_id")
+
     @cached_property
     def ranked_survivors(self) -> DataFrame:
         """Surviving rows with ``id``, the rank of ``cic_id``, in front."""
-        return rank_ids(self.survivors, "cic_id", n_buckets=self.n_buckets, keys_from=self.renamed.select("cic_id"))
+        return rank_ids(self.survivors, "cic_id", n_buckets=self.n_buckets, keys_from=self.record_ids)
 
     @cached_property
     def arrival_facts(self) -> DataFrame:
@@ -90,11 +95,11 @@ class Sources:
 
     @cached_property
     def dim_immigrants(self) -> DataFrame:
-        return model.dim_immigrants(self.survivors, self.n_buckets, self.renamed.select("cic_id"))
+        return model.dim_immigrants(self.survivors, self.n_buckets, self.record_ids)
 
     @cached_property
     def dim_flight_details(self) -> DataFrame:
-        return model.dim_flight_details(self.survivors, self.n_buckets, self.renamed.select("cic_id"))
+        return model.dim_flight_details(self.survivors, self.n_buckets, self.record_ids)
 
     # code lists
     @cached_property
@@ -177,6 +182,10 @@ class KeptSources(Sources):
             tables.read_parquet(self.spark, self.records), schemas.ARRIVAL_NAMES, "arrival records"
         )
 
+    @cached_property
+    def record_ids(self) -> DataFrame:
+        return self.survivors.select("cic_id")
+
 
 class DeliveredSources(Sources):
     """Sources in the formats they are delivered in, each at a path of its own.

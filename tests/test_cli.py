@@ -20,7 +20,7 @@ def test_kept_records_answer_without_raw_arrivals(spark, data_dir, tmp_path):
     assert cli.main(["keep-records", "--root", raw, "--out", records]) == 0
     labels_only = str(tmp_path / "labels")
     spark.read.parquet(f"{raw}/label_lines.parquet").write.parquet(f"{labels_only}/label_lines.parquet")
-    for job in ("arrivals_by_country", "overstays"):
+    for job in ("arrivals_by_country", "overstays", "dim_immigrants"):
         assert cli.main(["run", job, "--root", labels_only, "--records", records, "--out", out]) == 0
         want = getattr(jobs, job)(spark, raw)
         assert want.count() > 0 and sorted(rows(spark.read.parquet(out)), key=str) == sorted(rows(want), key=str)
