@@ -1,14 +1,18 @@
 """Near-duplicate documents: MinHash with banding, verification and components.
 
 Two texts are linked if their sets of five-word shingles have a Jaccard
-similarity of at least 0.85.  Many universal hash minima per text, cut into
-bands, bring similar texts into common buckets; signatures and then the full
-shingle sets confirm each link; connected components join what is linked.
+similarity of at least a given percentage.  Many universal hash minima per
+text, cut into bands, bring similar texts into common buckets; signatures and
+then the full shingle sets confirm each link; connected components join what
+is linked.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,21 +25,17 @@ from portolan.operators.joins import small_side
 from portolan.sources.tables import read_source
 
 SHINGLE_WORDS = 5
-MIN_PERCENT = 85  # 100 * intersection >= MIN_PERCENT * union
+MIN_PERCENT = 85  # of groups that are reported: 100 * intersection >= MIN_PERCENT * union
+REMOVAL_PERCENT = 80  # of groups of which one text is kept
 
-# A pair at the similarity asked for shares a band with probability 0.85 ** 5,
-# so it misses all 20 of them once in 120,000 times.
-BANDS, BAND_ROWS = 20, 5
-# Pairs whose signatures agree in fewer places are not compared in full: six
-# standard deviations below what a pair at the threshold shows on average.
-MIN_AGREEMENT = 63
+BAND_ROWS = 5
+MISSED = 1e-5  # how often a pair right at the similarity asked for may share no band
+DEVIATIONS = 6  # signatures may agree in so many standard deviations fewer places than expected
 
 _SEED = np.random.default_rng(20_240_501)
 _BYTE = _SEED.integers(0, 2**64, 256, dtype=np.uint64)
 _BYTE[65:91] = _BYTE[97:123]  # A-Z count as a-z
 _PLACE = _SEED.integers(0, 2**64, SHINGLE_WORDS, dtype=np.uint64) | np.uint64(1)
-_FACTOR = _SEED.integers(0, 2**64, BANDS * BAND_ROWS, dtype=np.uint64) | np.uint64(1)
-_SHIFT = _SEED.integers(0, 2**64, BANDS * BAND_ROWS, dtype=np.uint64)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
 _CHUNK = 1 << 20
@@ -46,6 +46,33 @@ SIGNATURES = (
 )
 
 
+class Search(NamedTuple):
+    """A search for pairs of at least ``percent`` % similarity.
+
+    ``bands`` is their number in a signature; pairs whose signatures agree in
+    fewer than ``agreement`` places are not compared in full.
+    """
+
+    percent: int
+    bands: int
+    agreement: int
+
+
+def search_for(percent: int) -> Search:
+    """The search that misses hardly any pair of ``percent`` % similarity, which is below 100."""
+    alike = percent / 100
+    bands = math.ceil(math.log(MISSED) / math.log1p(-(alike**BAND_ROWS)))
+    places = bands * BAND_ROWS
+    return Search(percent, bands, max(0, math.floor(places * alike - DEVIATIONS * math.sqrt(places * alike * (1 - alike)))))
+
+
+@lru_cache(maxsize=8)
+def _hash_functions(n: int) -> list[tuple[np.uint64, np.uint64]]:
+    """Factor and shift of ``n`` hash functions, the same in every process."""
+    factors, shifts = np.random.default_rng(20_240_502).integers(0, 2**64, (2, n), dtype=np.uint64)
+    return list(zip(factors | np.uint64(1), shifts, strict=True))
+
+
 def _mixed(x: np.ndarray) -> np.ndarray:
     """A bijection of 64-bit numbers that spreads every bit."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -102,13 +129,13 @@ def _chunks(texts: list[bytes]) -> Iterator[list[bytes]]:
         yield chunk
 
 
-def minima(sets: list[np.ndarray]) -> np.ndarray:
-    """The hash minima of non-empty sets: one row per set, one column per hash function."""
+def minima(sets: list[np.ndarray], n: int) -> np.ndarray:
+    """The minima of ``n`` hash functions over non-empty sets: one row per set, one column per function."""
     values = np.concatenate(sets)
     firsts = np.cumsum([0] + [len(s) for s in sets[:-1]])
-    out = np.empty((len(sets), len(_FACTOR)), dtype=np.uint64)
+    out = np.empty((len(sets), n), dtype=np.uint64)
     scratch = np.empty_like(values)
-    for k, (factor, shift) in enumerate(zip(_FACTOR, _SHIFT, strict=True)):
+    for k, (factor, shift) in enumerate(_hash_functions(n)):
         np.multiply(values, factor, out=scratch)
         np.add(scratch, shift, out=scratch)
         np.minimum.reduceat(scratch, firsts, out=out[:, k])
@@ -119,7 +146,7 @@ def _bytes_of(column: pa.Array) -> list[bytes]:
     return [t or b"" for t in column.cast(pa.binary()).to_pylist()]
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sign(batches: Iterator[pa.RecordBatch], n_bands: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, at = batch.column(0), 0
         for texts in _chunks(_bytes_of(batch.column(1))):
@@ -129,9 +156,9 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             digests: list = [None] * len(sets)
             signatures: list = [None] * len(sets)
             if full:
-                least = minima([sets[k] for k in full])
-                rows = least.reshape(len(full), BANDS, BAND_ROWS)
-                place = _mixed(np.arange(1, BANDS + 1, dtype=np.uint64))
+                least = minima([sets[k] for k in full], n_bands * BAND_ROWS)
+                rows = least.reshape(len(full), n_bands, BAND_ROWS)
+                place = _mixed(np.arange(1, n_bands + 1, dtype=np.uint64))
                 keys = _mixed((_mixed(rows) * _PLACE[:BAND_ROWS]).sum(axis=2, dtype=np.uint64) + place)
                 short = (least >> np.uint64(48)).astype(np.uint16)
                 for i, k in enumerate(full):
@@ -152,12 +179,12 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at += len(texts)
 
 
-def signatures(documents: DataFrame) -> DataFrame:
+def signatures(documents: DataFrame, n_bands: int) -> DataFrame:
     """Set size, set digest, band keys and signature of each row's ``text``."""
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(_sign, SIGNATURES)
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(lambda batches: _sign(batches, n_bands), SIGNATURES)
 
 
-def _agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _agree(batches: Iterator[pa.RecordBatch], agreement: int) -> Iterator[pa.RecordBatch]:
     """Pairs whose signatures agree in enough places."""
     for batch in batches:
         if batch.num_rows:
@@ -165,11 +192,11 @@ def _agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=np.uint16).reshape(batch.num_rows, -1)
                 for c in ("signature_a", "signature_b")
             )
-            near = pa.array((one == two).sum(axis=1) >= MIN_AGREEMENT)
+            near = pa.array((one == two).sum(axis=1) >= agreement)
             yield batch.select(["a", "b"]).filter(near)
 
 
-def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _linked(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Pairs whose full shingle sets are similar enough; pairs of one ``a`` come in a row."""
     known, own = None, np.empty(0)
     for batch in batches:
@@ -180,11 +207,11 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             other = shingle_sets([two])[0]
             common = len(np.intersect1d(own, other, assume_unique=True))
             union = len(own) + len(other) - common
-            keep.append(common > 0 and 100 * common >= MIN_PERCENT * union)
+            keep.append(common > 0 and 100 * common >= percent * union)
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _verified(pairs: DataFrame, signed: DataFrame, documents: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, signed: DataFrame, documents: DataFrame, search: Search) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) that are linked, confirmed on whole texts."""
 
     def side(c: str) -> DataFrame:
@@ -198,15 +225,17 @@ def _verified(pairs: DataFrame, signed: DataFrame, documents: DataFrame) -> Data
     near = written(
         pairs.join(side("b"), "b")
         .join(side("a"), "a")
-        .where(100 * F.least("n_a", "n_b") >= MIN_PERCENT * F.greatest("n_a", "n_b"))
+        .where(100 * F.least("n_a", "n_b") >= search.percent * F.greatest("n_a", "n_b"))
         .select("a", "b", "signature_a", "signature_b")
-        .mapInArrow(_agree, "a long, b long"),
+        .mapInArrow(lambda batches: _agree(batches, search.agreement), "a long, b long"),
         "near-duplicates-pairs",
     )
     wanted = small_side(near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     texts = written(documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), "near-duplicates-texts")
     return written(
-        near.join(text("b"), "b").join(text("a"), "a").mapInArrow(_linked, "a long, b long"),
+        near.join(text("b"), "b")
+        .join(text("a"), "a")
+        .mapInArrow(lambda batches: _linked(batches, search.percent), "a long, b long"),
         "near-duplicates-links",
     )
 
@@ -220,7 +249,7 @@ def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at += len(texts)
 
 
-def similar(sets: list[np.ndarray]) -> np.ndarray:
+def similar(sets: list[np.ndarray], percent: int = MIN_PERCENT) -> np.ndarray:
     """Which pairs of non-empty shingle sets are similar enough, from exact intersection sizes."""
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
@@ -234,13 +263,13 @@ def similar(sets: list[np.ndarray]) -> np.ndarray:
         has = np.zeros((len(sets), step), dtype=np.float32)
         has[owner[first:last], place[first:last] - low] = 1
         common += (has @ has.T).astype(np.int64)
-    return 100 * common >= MIN_PERCENT * (sizes[:, None] + sizes[None, :] - common)
+    return 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
 
 
-def _joining_links(group: pa.Table) -> pa.Table:
+def _joining_links(group: pa.Table, percent: int) -> pa.Table:
     """Links between the members of two blocks that join different components, one for each joining."""
     ids, labels = (group.column(c).to_numpy().copy() for c in ("id", "root"))
-    near = similar([np.frombuffer(s, dtype=np.uint64) for s in group.column("shingles").to_pylist()])
+    near = similar([np.frombuffer(s, dtype=np.uint64) for s in group.column("shingles").to_pylist()], percent)
     links = []
     for k in range(len(ids)):
         others = np.flatnonzero(near[k] & (labels != labels[k]))
@@ -250,7 +279,7 @@ def _joining_links(group: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([x for _, x in links], pa.int64())})
 
 
-def _links_in_blocks(members: DataFrame, documents: DataFrame) -> DataFrame:
+def _links_in_blocks(members: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
     """Links across components among the ``members`` (``key``, ``id``, ``root``) of each bucket.
 
     Buckets are dealt into blocks of a bounded number of texts, and each pair
@@ -271,12 +300,12 @@ def _links_in_blocks(members: DataFrame, documents: DataFrame) -> DataFrame:
         .select("key", "id", "root", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
         .join(sets.where("length(shingles) > 0"), "id")
         .groupBy("key", "i", "j")
-        .applyInArrow(_joining_links, "a long, b long"),
+        .applyInArrow(lambda group: _joining_links(group, percent), "a long, b long"),
         "near-duplicates-links",
     )
 
 
-def _links(signed: DataFrame, documents: DataFrame) -> DataFrame | None:
+def _links(signed: DataFrame, documents: DataFrame, search: Search) -> DataFrame | None:
     """``(id, root)`` of linked texts, given one row of ``signed`` per distinct shingle set.
 
     First every bucket's members are compared with its smallest one, which
@@ -290,19 +319,20 @@ def _links(signed: DataFrame, documents: DataFrame) -> DataFrame | None:
     if members.isEmpty():
         return None
     pairs = members.where("id > low").select(F.col("low").alias("a"), F.col("id").alias("b")).distinct()
-    links = _verified(pairs, signed, documents)
+    links = _verified(pairs, signed, documents, search)
     roots = small_side(connected_components(links))
     rest = members.where("id > low").select("key", "id").join(roots, "id", "left")
     rest = written(rest.withColumn("root", F.coalesce("root", "id")), "near-duplicates-rest")
     mixed = rest.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
     mixed = small_side(written(mixed.select("key"), "near-duplicates-keys"))
     rest = written(rest.join(mixed, "key", "left_semi"), "near-duplicates-rest")
-    return connected_components(links.unionByName(_links_in_blocks(rest, documents)))
+    return connected_components(links.unionByName(_links_in_blocks(rest, documents, search.percent)))
 
 
-def near_duplicate_groups(documents: DataFrame) -> DataFrame:
+def near_duplicate_groups(documents: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
     """For each row of ``documents`` its ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
+    Texts of at least ``percent`` % similarity are linked.
     ``component_id`` is the smallest ``doc_id`` reachable over links, itself
     included; ``kept`` marks the document that has it.  Texts with equal
     shingle sets count as one text until the end, so copies are never paired.
@@ -310,7 +340,8 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     ``doc_id`` are one document; rows without an id are linked with nothing
     and kept.
     """
-    signed = written(signatures(documents), "near-duplicates-signatures")
+    search = search_for(percent)
+    signed = written(signatures(documents, search.bands), "near-duplicates-signatures")
     known = signed.where("doc_id is not null and n_shingles > 0")
     copies = written(
         known.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")),
@@ -322,7 +353,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
         flagged.where("first is null or first = doc_id").select("doc_id", "n_shingles", "bands", "signature"),
         "near-duplicates-distinct",
     )
-    components = _links(distinct, documents)
+    components = _links(distinct, documents, search)
     grouped = signed.select("doc_id", "n_shingles", "digest").join(several, "digest", "left")
     grouped = grouped.withColumn("id", F.coalesce("first", "doc_id"))
     if components is not None:
@@ -343,13 +374,14 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicate_groups(read_source(spark, root, "documents", ["doc_id", "text"]))
 
 
-def keep_one_each(documents: DataFrame) -> DataFrame:
+def keep_one_each(documents: DataFrame, percent: int = REMOVAL_PERCENT) -> DataFrame:
     """``documents`` with one row for each near-duplicate group, columns unchanged.
 
+    Groups are of texts linked from ``percent`` % similarity.
     Rows that repeat a ``doc_id`` are one document and leave one row; rows
     without an id all stay.
     """
-    groups = written(near_duplicate_groups(documents), "near-duplicates-groups")
+    groups = written(near_duplicate_groups(documents, percent), "near-duplicates-groups")
     copies = groups.where("not kept").select("doc_id")
     repeated = groups.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
     repeated = written(repeated, "near-duplicates-repeated")

@@ -18,12 +18,12 @@ def shingles(text):
     return {tuple(found[k : k + 5]) for k in range(len(found) - 4)}
 
 
-def brute_force(rows):
+def brute_force(rows, percent=85):
     sets = {i: shingles(t) for i, t in rows}
     root = dict(zip(sets, sets, strict=True))
     for a, b in itertools.combinations(sorted(sets), 2):
         common = len(sets[a] & sets[b])
-        if common and 100 * common >= 85 * (len(sets[a]) + len(sets[b]) - common) and root[a] != root[b]:
+        if common and 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common) and root[a] != root[b]:
             low, high = sorted((root[a], root[b]))
             root = {i: low if r == high else r for i, r in root.items()}
     return {i: (len(sets[i]), root[i], root[i] == i) for i in sets}
@@ -74,3 +74,24 @@ def test_one_row_of_each_group_stays(spark):
     ids = sorted((r.doc_id for r in kept.collect()), key=str)
     assert ids == [1, 900, 901, 902, 903, 904, None]
     assert near_duplicates.keep_one_each(rows.limit(0)).count() == 0
+
+
+def test_similarity_is_a_parameter(spark):
+    base = prose(9, 300)
+    rows = [(1, base), (2, edited(base, range(0, 300, 50))), (3, edited(base, range(3, 180, 30)))]
+    for percent in (70, 80, 85):
+        got = near_duplicates.near_duplicate_groups(documents(spark, rows), percent).collect()
+        assert {r.doc_id: tuple(r)[1:4] for r in got} == brute_force(rows, percent)
+
+
+def test_removal_reaches_down_to_four_fifths(spark):
+    base = prose(9, 300)
+    near = edited(base, range(3, 180, 30))
+    one, two = shingles(base), shingles(near)
+    assert 0.8 <= len(one & two) / len(one | two) < 0.85
+    assert [r.doc_id for r in near_duplicates.keep_one_each(documents(spark, [(1, base), (2, near)])).collect()] == [1]
+
+
+def test_lower_similarity_takes_more_bands():
+    assert near_duplicates.search_for(85) == (85, 20, 63)
+    assert near_duplicates.search_for(80) == (80, 29, 87)
