@@ -1,13 +1,19 @@
 """Removal of boilerplate lines that many sites share.
 
-A line is boilerplate if it stands on at least ``MIN_SITES`` sites and mostly
-beside different neighbours.  The second condition spares documents that
-exist in many copies: their lines are spread widely too, but always in the
-same company, and copies are for near-duplicate removal to settle.
+A line is boilerplate if it stands on at least ``MIN_SITES`` sites and in at
+least ``MIN_CONTEXTS`` different contexts.  A context is the nearest text
+before and after the line that is not widespread itself, so passages of
+several lines are judged like single lines.  Documents that are mostly
+widespread text are copies or near copies of each other.  They give no
+context: copies are for near-duplicate removal to settle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +22,11 @@ from portolan.operators.joins import BROADCAST_ROW_LIMIT, small_side
 from portolan.sources.tables import read_source
 
 MIN_SITES = 10
+MIN_CONTEXTS = 10
 MIN_WORDS = 3  # shorter lines, such as headings, recur by chance
-MIN_COMPANY = 0.5  # neighbourhoods per occurrence
-SKETCH_BITS = 12  # sketches of 4096 registers: a standard error of 1.6 %
-MARGIN = 0.08  # estimates this close to a threshold are replaced by exact counts
+
+_LONG = rf"[^\x20\x09-\x0D](?:[^\x20\x09-\x0D]*[\x20\x09-\x0D]+[^\x20\x09-\x0D]+){{{MIN_WORDS - 1}}}"
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _split(text: Column) -> Column:
@@ -28,61 +35,68 @@ def _split(text: Column) -> Column:
 
 def _line_hashes(text: Column) -> Column:
     """A hash of each line without its outer white space; NULL for lines of too few words."""
-    long_enough = rf"[^\x20\x09-\x0D](?:[^\x20\x09-\x0D]*[\x20\x09-\x0D]+[^\x20\x09-\x0D]+){{{MIN_WORDS - 1}}}"
-    return F.transform(_split(text), lambda x: F.when(x.rlike(long_enough), F.xxhash64(trimmed(x))))
+    return F.transform(_split(text), lambda x: F.when(x.rlike(_LONG), F.xxhash64(trimmed(x))))
 
 
 def line_table(documents: DataFrame, site: str) -> DataFrame:
-    """One row per line that is long enough: ``doc_id``, ``site``, ``line`` and ``company``.
-
-    ``line`` is a hash of the line, ``company`` one of the lines before and after it.
-    """
-    hashes = let(
-        _line_hashes(F.col("text")),
-        lambda h: F.transform(
-            h, lambda x, i: F.struct(x.alias("line"), F.xxhash64(F.get(h, i - 1), F.get(h, i + 1)).alias("company"))
-        ),
+    """``doc_id``, ``site`` and ``lines`` of each document: hash and length of its lines in order."""
+    text = F.col("text")
+    lines = F.transform(
+        F.arrays_zip(_line_hashes(text).alias("line"), _split(text).alias("text")),
+        lambda x: F.struct(x["line"].alias("line"), F.length(trimmed(x["text"])).alias("size")),
     )
-    return (
-        documents.select("doc_id", F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"), F.explode(hashes).alias("x"))
-        .select("doc_id", "site", "x.line", "x.company")
-        .where("line is not null")
+    return documents.select(
+        "doc_id",
+        F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"),
+        F.filter(lines, lambda x: x["line"].isNotNull()).alias("lines"),
     )
 
 
-def _is_boilerplate(sites: Column, companies: Column, occurrences: Column) -> Column:
-    return (sites >= MIN_SITES) & (companies >= MIN_COMPANY * occurrences)
-
-
-def boilerplate_lines(lines: DataFrame) -> DataFrame:
-    """``line`` hashes of boilerplate.
-
-    Lines of one site only are set aside by their smallest and largest site.
-    For the rest, sketches of sites and neighbourhoods are merged per line;
-    estimates near a threshold give way to exact distinct counts.
-    """
-    spread = lines.groupBy("line").agg(F.min("site").alias("low"), F.max("site").alias("high"), F.count(F.lit(1)).alias("n"))
+def widespread_lines(lines: DataFrame) -> DataFrame:
+    """``line`` hashes that stand on enough sites; lines of one site are set aside first."""
+    single = lines.select("site", F.explode("lines.line").alias("line"))
+    spread = single.groupBy("line").agg(F.min("site").alias("low"), F.max("site").alias("high"), F.count(F.lit(1)).alias("n"))
     spread = small_side(written(spread.where(f"low < high and n >= {MIN_SITES}").select("line"), "lines-spread"))
-    wide = lines.join(spread, "line", "left_semi")
-    estimates = written(
-        wide.groupBy("line")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("company", F.lit(SKETCH_BITS))).alias("companies"),
-        )
-        .withColumn("sure", _is_boilerplate(F.col("sites") * (1 - MARGIN), F.col("companies") * (1 - MARGIN), F.col("n")))
-        .withColumn("possible", _is_boilerplate(F.col("sites") * (1 + MARGIN), F.col("companies") * (1 + MARGIN), F.col("n"))),
-        "lines-estimates",
+    sites = single.join(spread, "line", "left_semi").distinct().groupBy("line").count()
+    return written(sites.where(f"count >= {MIN_SITES}").select("line"), "lines-widespread")
+
+
+def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``line`` and ``context`` of widespread lines in documents that are mostly text of their own."""
+    for batch in batches:
+        found = [np.empty((2, 0), dtype=np.int64)]
+        for lines, wide in zip(batch.column("lines"), batch.column("widespread"), strict=True):
+            line, size = (lines.values.field(k).to_numpy(zero_copy_only=False) for k in (0, 1))
+            shared = np.isin(line, wide.values.to_numpy(zero_copy_only=False))
+            if 2 * size[shared].sum() > size.sum():
+                continue
+            places = np.arange(len(line))
+            before = np.maximum.accumulate(np.where(shared, -1, places))[shared]
+            after = np.minimum.accumulate(np.where(shared, len(line), places)[::-1])[::-1][shared]
+            known = np.concatenate([line, [0]]).view(np.uint64)  # both ends of a document count as 0
+            context = (known[before] * _MIX) ^ known[after]
+            found.append(np.stack([line[shared], context.view(np.int64)]))
+        both = np.concatenate(found, axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(both[0]), pa.array(both[1])], names=["line", "context"])
+
+
+def boilerplate_lines(lines: DataFrame, held: DataFrame) -> DataFrame:
+    """``line`` hashes of boilerplate; ``held`` has the widespread lines of each document."""
+    own = _per_document(held, "_held_id", "widespread")
+    contexts = (
+        lines.join(own, F.col("doc_id").eqNullSafe(F.col("_held_id")))
+        .select("lines", "widespread")
+        .mapInArrow(_contexts, "line long, context long")
+        .distinct()
     )
-    close = small_side(estimates.where("possible and not sure").select("line"))
-    exact = (
-        lines.join(close, "line", "left_semi")
-        .groupBy("line")
-        .agg(F.count(F.lit(1)).alias("n"), F.countDistinct("site").alias("sites"), F.countDistinct("company").alias("companies"))
-        .where(_is_boilerplate(F.col("sites"), F.col("companies"), F.col("n")))
-    )
-    return written(estimates.where("sure").select("line").unionByName(exact.select("line")), "lines-boilerplate")
+    return written(contexts.groupBy("line").count().where(f"count >= {MIN_CONTEXTS}").select("line"), "lines-boilerplate")
+
+
+def _per_document(found: DataFrame, own_id: str, own: str) -> DataFrame:
+    """The lines of ``found`` (``doc_id``, ``line``) as one array per document, broadcast if they are few."""
+    grouped = found.groupBy(F.col("doc_id").alias(own_id)).agg(F.collect_set("line").alias(own))
+    few = found.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
+    return F.broadcast(grouped) if few else grouped
 
 
 def without_boilerplate(documents: DataFrame, site: str, removed: str) -> DataFrame:
@@ -93,12 +107,11 @@ def without_boilerplate(documents: DataFrame, site: str, removed: str) -> DataFr
     holds.
     """
     lines = written(line_table(documents, site), "lines-table")
-    found = lines.join(small_side(boilerplate_lines(lines)), "line", "left_semi").select("doc_id", "line").distinct()
-    found = written(found, "lines-found")
+    single = lines.select("doc_id", F.explode("lines.line").alias("line"))
+    held = written(single.join(small_side(widespread_lines(lines)), "line", "left_semi").distinct(), "lines-held")
+    found = written(held.join(small_side(boilerplate_lines(lines, held)), "line", "left_semi"), "lines-found")
     own_id, own = free_name(documents, "_found_id"), free_name(documents, "_found_lines")
-    per_document = found.groupBy(F.col("doc_id").alias(own_id)).agg(F.collect_set("line").alias(own))
-    if found.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT:
-        per_document = F.broadcast(per_document)
+    per_document = _per_document(found.select("doc_id", "line"), own_id, own)
     joined = documents.join(per_document, documents["doc_id"].eqNullSafe(per_document[own_id]), "left")
     text = F.col("text")
     kept = let(

@@ -23,6 +23,17 @@ def test_boilerplate_goes_but_copies_stay(spark):
     assert lines.cut_boilerplate(df.limit(0)).count() == 0
 
 
+def test_shared_passages_go_whatever_stands_around_them(spark):
+    passage = "We made up this notice\nof three whole lines\nfor the test alone"
+    rows = [(k, f"{prose(100 + k, 30)}\n\n{passage}\n\n{prose(300 + k, 30)}", "en", f"s{k % 12}") for k in range(24)]
+    # One document with the passage exists in many copies, some of them edited.
+    copied = f"{prose(1, 60)}\n{passage}\n{prose(2, 60)}"
+    rows += [(100 + k, copied, "en", f"s{k % 12}") for k in range(200)]
+    rows += [(400 + k, f"{copied}\nCopy number {k} was edited", "en", f"s{k % 12}") for k in range(24)]
+    got = {r.doc_id: (r.text, r.n) for r in lines.without_boilerplate(documents(spark, rows), "source", "n").collect()}
+    assert got == {k: (text.replace(f"{passage}\n", ""), 3) for k, text, *_ in rows}
+
+
 def test_benchmark_items_are_found_with_other_case_and_punctuation(spark):
     items = [(1, prose(1, 40)), (2, prose(2, 15)), (3, "too short"), (4, None), (5, prose(2, 15))]
     hidden = re.sub(" ", ", ", prose(1, 40).upper())
