@@ -3,7 +3,7 @@
 A line is boilerplate if it stands on at least ``MIN_SITES`` sites and in at
 least ``MIN_CONTEXTS`` different contexts.  A context is the nearest text
 before and after the line that is not widespread itself, so passages of
-several lines are judged like single lines.  Documents that are mostly
+several lines are judged like single lines, and short lines like long ones.  Documents that are mostly
 widespread text are copies or near copies of each other.  They give no
 context: copies are for near-duplicate removal to settle.
 """
@@ -23,7 +23,7 @@ from portolan.sources.tables import read_source
 
 MIN_SITES = 10
 MIN_CONTEXTS = 10
-MIN_WORDS = 3  # shorter lines, such as headings, recur by chance
+MIN_WORDS = 3  # of lines that tell contexts apart; shorter ones, such as dates and counts, differ between copies
 
 _LONG = rf"[^\x20\x09-\x0D](?:[^\x20\x09-\x0D]*[\x20\x09-\x0D]+[^\x20\x09-\x0D]+){{{MIN_WORDS - 1}}}"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -34,16 +34,16 @@ def _split(text: Column) -> Column:
 
 
 def _line_hashes(text: Column) -> Column:
-    """A hash of each line without its outer white space; NULL for lines of too few words."""
-    return F.transform(_split(text), lambda x: F.when(x.rlike(_LONG), F.xxhash64(trimmed(x))))
+    """A hash of each line without its outer white space; NULL for short lines without a letter, such as rules and brackets."""
+    return F.transform(_split(text), lambda x: F.when(x.rlike(r"\p{L}") | x.rlike(_LONG), F.xxhash64(trimmed(x))))
 
 
 def line_table(documents: DataFrame, site: str) -> DataFrame:
-    """``doc_id``, ``site`` and ``lines`` of each document: hash and length of its lines in order."""
+    """``doc_id``, ``site`` and ``lines`` of each document: hash and length of its lines in order, and whether they are long."""
     text = F.col("text")
     lines = F.transform(
         F.arrays_zip(_line_hashes(text).alias("line"), _split(text).alias("text")),
-        lambda x: F.struct(x["line"].alias("line"), F.length(trimmed(x["text"])).alias("size")),
+        lambda x: F.struct(x["line"].alias("line"), F.length(trimmed(x["text"])).alias("size"), x["text"].rlike(_LONG).alias("long")),
     )
     return documents.select(
         "doc_id",
@@ -66,13 +66,15 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [np.empty((2, 0), dtype=np.int64)]
         for lines, wide in zip(batch.column("lines"), batch.column("widespread"), strict=True):
-            line, size = (lines.values.field(k).to_numpy(zero_copy_only=False) for k in (0, 1))
+            line, size, long = (lines.values.field(k).to_numpy(zero_copy_only=False) for k in range(3))
             shared = np.isin(line, wide.values.to_numpy(zero_copy_only=False))
             if 2 * size[shared].sum() > size.sum():
                 continue
+            own = ~shared & long.astype(bool)
+            own = own if own.any() else ~shared
             places = np.arange(len(line))
-            before = np.maximum.accumulate(np.where(shared, -1, places))[shared]
-            after = np.minimum.accumulate(np.where(shared, len(line), places)[::-1])[::-1][shared]
+            before = np.maximum.accumulate(np.where(own, places, -1))[shared]
+            after = np.minimum.accumulate(np.where(own, places, len(line))[::-1])[::-1][shared]
             known = np.concatenate([line, [0]]).view(np.uint64)  # both ends of a document count as 0
             context = (known[before] * _MIX) ^ known[after]
             found.append(np.stack([line[shared], context.view(np.int64)]))

@@ -34,6 +34,13 @@ def test_shared_passages_go_whatever_stands_around_them(spark):
     assert got == {k: (text.replace(f"{passage}\n", ""), 3) for k, text, *_ in rows}
 
 
+def test_short_boilerplate_goes_and_bare_marks_stay(spark):
+    rows = [(k, f"{prose(100 + k, 30)}\nRead more\n}}\n 7 \n{prose(300 + k, 30)}\nHome", "en", f"s{k % 12}") for k in range(24)]
+    rows += [(100 + k, f"{prose(500 + k, 30)}\nOn nine sites", "en", f"s{k % 9}") for k in range(24)]
+    got = {r.doc_id: r.text for r in lines.without_boilerplate(documents(spark, rows), "source", "n").collect()}
+    assert got == {k: text.replace("Read more\n", "").replace("\nHome", "") for k, text, *_ in rows}
+
+
 def test_benchmark_items_are_found_with_other_case_and_punctuation(spark):
     items = [(1, prose(1, 40)), (2, prose(2, 15)), (3, "too short"), (4, None), (5, prose(2, 15))]
     hidden = re.sub(" ", ", ", prose(1, 40).upper())
