@@ -63,7 +63,8 @@ def _items(benchmark: DataFrame) -> DataFrame:
     """One row per item: length, fingerprint and its shingles with their weights.
 
     A shingle weighs one divided by the number of items that have it, so the
-    wording that items share, such as instructions, counts little.
+    wording that items share, such as instructions, counts little.  What only a
+    window has weighs as much as the item's shingles do on average.
     """
     items = written(
         benchmark.select("item_id", plain_words(F.col("text")).alias("words"))
@@ -149,12 +150,13 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     def total(pairs: Column) -> Column:
         return F.aggregate(pairs, F.lit(0.0), lambda s, x: s + x["weight"])
 
+    mean_weight = total(F.col("weighted")) / F.size("weighted")
     shared = F.filter("weighted", lambda x: F.array_contains("shingles", x["shingle"]))
     return (
         compared.withColumn("shared", shared)
         .withColumn(
             "similarity",
-            total(F.col("shared")) / (total(F.col("weighted")) + F.size("shingles") - F.size("shared")),
+            total(F.col("shared")) / (total(F.col("weighted")) + mean_weight * (F.size("shingles") - F.size("shared"))),
         )
         .where(F.col("similarity") >= MIN_SIMILARITY)
         .groupBy("doc_id", "item_id")

@@ -55,6 +55,14 @@ def test_benchmark_items_are_found_with_other_case_and_punctuation(spark):
     assert contamination.drop_contaminated(df, benchmark.limit(0)).count() == df.count()
 
 
+def test_edited_copies_of_an_item_with_several_ids_are_found(spark):
+    item = prose(1, 104).split()
+    edited = " ".join([*item[:50], "changed", *item[51:]])
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k in range(5)], "item_id long, text string")
+    got = contamination.contaminated(documents(spark, [(1, f"{prose(50, 60)} {edited} {prose(51, 60)}")]), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.start, round(r.similarity, 2)) for r in got} == {(1, k, 60, 0.9) for k in range(5)}
+
+
 def test_shortage_goes_to_siblings_before_ancestors(spark):
     leaves = [(["a", "x", "1"], 10), (["a", "x", "2"], 1000), (["a", "y", "3"], 1000), (["b", "z", "4"], 1000)]
     df = spark.createDataFrame(leaves, "path array<string>, tokens long")
