@@ -2,6 +2,7 @@
 
 import base64
 import re
+import textwrap
 
 import pytest
 from corpus_rows import ODD, documents, prose
@@ -123,6 +124,38 @@ def test_licence_rules_need_their_sentences_in_order(spark):
     }
 
 
+def test_standard_notices_are_found_when_wrapped(spark):
+    mit = (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
+        ' documentation files (the "Software"), to deal in the Software without restriction, including without limitation'
+        " the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and"
+        " to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of"
+        " the Software.",
+        'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO'
+        " THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.",
+    )
+    gnu = "it under the terms of the GNU {} Public License as published by the Free Software Foundation"
+    notices = {
+        "MIT": "MIT License\nCopyright (c) nobody\n" + "\n\n".join(textwrap.fill(part, 80) for part in mit),
+        "Apache-2.0": '# Licensed under the Apache License, Version 2.0\n# (the "License"); you may not use this file',
+        "BSD": "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided"
+        " that the following conditions\nare met:\n1. Redistributions",
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy",
+        "GPL-3.0": "This program is free software: you can redistribute it and/or modify\n"
+        + gnu.format("General")
+        + ", either version 3 of the License, or\n(at your option) any later version.",
+        "LGPL-2.1": "This library is free software; you can redistribute it and/or\nmodify "
+        + gnu.format("Lesser General")
+        + "; either\nversion 2.1 of the License, or (at your option) any later version.",
+        "CC-BY-SA-4.0": "This work is licensed under a Creative Commons\nAttribution-ShareAlike 4.0 International License.",
+        "all-rights-reserved": "A heading\nAll rights reserved\nAnother line",
+    }
+    rows = [(k, f"Intro\n{notice}") for k, notice in enumerate(notices.values())]
+    got = licences.licensed_documents(documents(spark, rows)).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.licence) for r in got] == list(enumerate(notices))
+
+
 def test_section_tokens_add_up(spark):
     # A made-up vocabulary: all bytes, and one token that crosses a line break.
     known = [bytes([b]) for b in range(256)] + [b"\n\n"]
