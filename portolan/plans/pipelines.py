@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.errors import AnalysisException
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -30,6 +31,7 @@ from portolan.session import run_folder
 from portolan.sources import storage
 from portolan.sources.sas import read_sas_files
 from portolan.sources.tables import table_path
+from portolan.sources.versions import Version, Versions
 
 log = logging.getLogger(__name__)
 
@@ -195,11 +197,52 @@ def build_temperature_table(spark: SparkSession, src: Sources, out_root: str, mo
 
 
 def build_lake(spark: SparkSession, *, sources: Sources, out_root: str, mode: str = "errorifexists") -> DataFrame:
-    """Build all ten tables with one save mode; targets and source columns are checked before the first write."""
+    """Build all ten tables with one save mode; targets and source columns are checked before the first write.
+
+    The four groups of tables are built at the same time, each in a scheduler
+    pool of its own, so the small ones fill cores that arrivals leave free.
+    """
     sources.check_columns()
     check_targets(spark, out_root, schemas.LAKE_TABLES, mode)
-    parts = [_build_group(spark, sources, g, out_root, mode) for g in GROUPS]
-    return reduce(DataFrame.unionByName, parts)
+
+    def build(group: str) -> DataFrame:
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", group)
+        return _build_group(spark, sources, group, out_root, mode)
+
+    with ThreadPoolExecutor(len(GROUPS)) as pool:
+        parts = [pool.submit(inheritable_thread_target(spark)(build), group) for group in GROUPS]
+    return reduce(DataFrame.unionByName, [p.result() for p in parts])
+
+
+def publish_lake(spark: SparkSession, sources: Sources, root: str | Versions, keep: int = 2) -> Version:
+    """Build all ten tables as a new version of the lake at ``root``, to which readers switch at once.
+
+    Until every table is written readers see the version before, and a build
+    that fails leaves it in place.  The newest ``keep`` versions stay.
+    """
+    versions = root if isinstance(root, Versions) else Versions(spark, root)
+    before, folder = versions.current(), versions.new_folder()
+    built = build_lake(spark, sources=sources, out_root=versions.path(folder)).collect()  # one row per table
+    published = versions.publish({"lake": folder, "rows": {r["table"]: r["n_rows"] for r in built}}, before)
+    for left in versions.retire(keep, lambda state: {state["lake"]}):
+        log.info("no longer used, and of an earlier run: %s", left)
+    return published
+
+
+def published_lake(spark: SparkSession, root: str) -> str:
+    """The folder of the newest version of the lake at ``root``, which holds its ten tables."""
+    versions = Versions(spark, root)
+    current = versions.current()
+    if current is None:
+        raise EmptyInputError(f"no lake has been published at {root}")
+    return versions.path(current.state["lake"])
+
+
+def published_versions(spark: SparkSession, root: str, keep: int = 2) -> DataFrame:
+    """``version, table, is_current, n_rows`` of the newest ``keep`` versions of the lake at ``root``."""
+    newest = Versions(spark, root).newest(keep)
+    rows = [(v.number, t, v is newest[-1], n) for v in newest for t, n in v.state["rows"].items()]
+    return spark.createDataFrame(rows, "version int, table string, is_current boolean, n_rows bigint")
 
 
 def keep_arrival_records(spark: SparkSession, src: Sources, path: str) -> DataFrame:
@@ -218,14 +261,21 @@ def _schema_pairs(schema: StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
-def _read_schema(spark: SparkSession, path: str) -> StructType | None:
-    """The schema stored at ``path``; None if there is no table.  Other read errors are raised."""
-    try:
-        return spark.read.parquet(path).schema
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
+def _read_schemas(spark: SparkSession, path: str) -> dict[str, StructType]:
+    """The different schemas among the files of the table at ``path``, each under a file that has it; none if there is no table.
+
+    A file per schema is opened by Spark, so a table whose files agree costs
+    one look at each footer and one schema.
+    """
+    files = storage.data_files(spark, path) if storage.exists(spark, path) else []
+    return {f: spark.read.parquet(f).schema for f in storage.file_schemas(spark, files).values()}
+
+
+def _has_contract(table: str, schema: StructType) -> bool:
+    """Whether a table's columns are those of its contract, in order; some tables only have columns they must have."""
+    if table in schemas.PASS_THROUGH_TABLES:
+        return set(schemas.PASS_THROUGH_TABLES[table]) <= set(_schema_pairs(schema))
+    return _schema_pairs(schema) == schemas.CONTRACTS[table]
 
 
 def _folder_table(folder: str) -> str:
@@ -235,25 +285,23 @@ def _folder_table(folder: str) -> str:
 def audit_lake(spark: SparkSession, lake_root: str, fail_on_mismatch: bool = True) -> DataFrame:
     """``table, schema_ok, n_rows, non_empty`` for every expected table and every other folder.
 
-    Schemas are compared with the contracts (``dim_temperature`` only needs a
-    string ``Country``); counts come from Parquet footers.  Every row is
+    The schema of every file is compared with the table's contract
+    (``dim_temperature`` only needs a string ``Country``); counts come from
+    Parquet footers.  Every row is
     logged first; then a schema mismatch fails the run.
     """
     found = {_folder_table(f): f for f in storage.child_folders(spark, lake_root)}
     rows = []
     for table in schemas.LAKE_TABLES + sorted(set(found) - set(schemas.LAKE_TABLES)):
         path = f"{lake_root.rstrip('/')}/{found.get(table, table + '.parquet')}"
-        schema = _read_schema(spark, path) if table in found else None
+        stored = _read_schemas(spark, path) if table in found else {}
+        ok = None
         if table in schemas.LAKE_TABLES:
-            if schema is None:
-                ok = False
-            elif table in schemas.PASS_THROUGH_TABLES:
-                ok = set(schemas.PASS_THROUGH_TABLES[table]) <= set(_schema_pairs(schema))
-            else:
-                ok = _schema_pairs(schema) == schemas.CONTRACTS[table]
-        else:
-            ok = None
-        rows.append((table, ok, path if schema is not None else None))
+            wrong = [file for file, schema in stored.items() if not _has_contract(table, schema)]
+            ok = bool(stored) and not wrong
+            if wrong:
+                log.warning("lake audit: %s has files of another schema, such as %s", table, wrong[0])
+        rows.append((table, ok, path if stored else None))
     counted = []
     for table, ok, path in rows:
         if path is None:
@@ -277,11 +325,15 @@ def audit_lake(spark: SparkSession, lake_root: str, fail_on_mismatch: bool = Tru
 
 
 def lake_schema_check(spark: SparkSession, lake_root: str) -> DataFrame:
-    """Position-by-position comparison of each contracted table with its contract."""
-    actual = {
-        t: _read_schema(spark, table_path(lake_root, t)) if storage.exists(spark, table_path(lake_root, t)) else None
-        for t in schemas.LAKE_TABLES
-    }
+    """Position-by-position comparison of each contracted table with its contract.
+
+    A table with files of several schemas is judged by one that differs from
+    the contract.
+    """
+    actual = {}
+    for table in schemas.LAKE_TABLES:
+        stored = sorted(_read_schemas(spark, table_path(lake_root, table)).values(), key=lambda s: _has_contract(table, s))
+        actual[table] = stored[0] if stored else None
     return quality.contract_report(spark, schemas.CONTRACTS, actual)
 
 
@@ -298,8 +350,8 @@ def resume_lake_build(spark: SparkSession, *, sources: Sources, out_root: str) -
     incomplete = []
     for name in schemas.LAKE_TABLES:
         path = table_path(out_root, name)
-        schema = _read_schema(spark, path) if storage.committed(spark, path) else None
-        if schema is None or _schema_pairs(schema) != expected[name]:
+        stored = _read_schemas(spark, path) if storage.committed(spark, path) else {}
+        if not stored or any(_schema_pairs(schema) != expected[name] for schema in stored.values()):
             incomplete.append(name)
     for group, names in GROUPS.items():
         todo = [n for n in names if n in incomplete]
@@ -319,7 +371,8 @@ def stage_arrival_files(spark: SparkSession, inputs: list[str], staging_path: st
     column is rejected too, before anything is written.  Staging replaces any
     earlier staging at the path once it is complete.
     """
-    for file in (f for path in inputs for f in storage.data_files(spark, path)):
+    files = [f for path in inputs for f in storage.data_files(spark, path)]
+    for file in storage.file_schemas(spark, files).values():
         got = _schema_pairs(spark.read.parquet(file).schema)
         if got != schemas.RAW_ARRIVAL_COLUMNS:
             raise SchemaMismatchError(f"{file} does not have the 28-column schema: {got}")

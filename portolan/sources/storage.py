@@ -9,10 +9,12 @@ No data passes through here.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+OPEN_FILES = 32  # footers that are read at the same time
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -53,6 +55,38 @@ def replace_table(df: DataFrame, path: str) -> str | None:
     return aside if had else None
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made itself in this run."""
+    fs, p = _fs_and_path(spark, path)
+    fs.delete(p, True)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small UTF-8 file as text."""
+    fs, p = _fs_and_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file that appears complete or not at all; fails if ``path`` exists."""
+    gateway = spark.sparkContext._gateway
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    parent, _, name = path.rpartition("/")
+    fs, draft = _fs_and_path(spark, f"{parent}/.{name}-{uuid.uuid4().hex}")
+    stream = fs.create(draft, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    target = fs.makeQualified(hadoop.Path(path))
+    context = hadoop.FileContext.getFileContext(target.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(draft), target, gateway.new_array(getattr(hadoop, "Options$Rename"), 0))
+
+
 def data_files(spark: SparkSession, path: str) -> list[str]:
     """The data files at or below ``path``, hidden ones excluded."""
     fs, p = _fs_and_path(spark, path)
@@ -65,6 +99,30 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(files)
 
 
+def file_schemas(spark: SparkSession, files: list[str]) -> dict[str, str]:
+    """The different schemas among Parquet ``files``, as text, each with the first file that has it.
+
+    Only footers are read, many at a time and without a Spark job.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+
+    def schema(file: str) -> str:
+        path = jvm.org.apache.hadoop.fs.Path(file)
+        source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(path, conf)
+        reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+        try:
+            return reader.getFileMetaData().getSchema().toString()
+        finally:
+            reader.close()
+
+    found: dict[str, str] = {}
+    with ThreadPoolExecutor(OPEN_FILES) as pool:
+        for file, text in zip(files, pool.map(schema, files), strict=True):
+            found.setdefault(text, file)
+    return found
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write into folder ``path`` committed (its ``_SUCCESS`` marker exists)."""
     return exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
@@ -83,6 +141,15 @@ def child_folders(spark: SparkSession, root: str) -> list[str]:
     return sorted(names)
 
 
+def child_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly in folder ``path``, hidden ones excluded; none if there is no folder."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(p) if s.isFile()]
+    return sorted(n for n in names if not n.startswith(("_", ".")))
+
+
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """Values of partition ``column`` that have a ``column=value`` folder directly under ``path``."""
     fs, p = _fs_and_path(spark, path)
