@@ -22,6 +22,7 @@ from portolan.functions.text import US_COVERAGE_ALIASES
 from portolan.operators import quality
 from portolan.plans import airport_climate as nearest_climate
 from portolan.plans import airports, analytics, approx, climate, demography, enriched, forecast, model, models, pipelines
+from portolan.plans.arrival_store import ArrivalStore
 from portolan.plans.context import Sources
 from portolan.session import run_folder
 from portolan.sources import labels as L
@@ -427,6 +428,12 @@ def upsert_arrival_corrections(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def run_scheduled_load(spark: SparkSession, root: str) -> DataFrame:
+    """Check all deliveries, merge them into a new arrival store and refresh its dashboard; report each delivery."""
+    store = ArrivalStore(spark, run_folder(spark, "arrival-store"))
+    return store.load(_sources(spark, root), run_folder(spark, "quarantine"))
+
+
 def quarantine_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Split arrivals into clean and quarantined tables in a new folder; report the failures."""
     return pipelines.quarantine_arrivals(spark, _sources(spark, root), run_folder(spark, "quarantine"))

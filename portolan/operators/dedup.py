@@ -23,8 +23,8 @@ def first_per_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def latest_per_key(df: DataFrame, key: str, by: list, tie_order: list[str]) -> DataFrame:
-    """One row per ``key``: the largest ``by`` value (NULL loses), then ``tie_order`` ascending."""
+def latest_per_key(df: DataFrame, key: str | list[str], by: list, tie_order: list[str]) -> DataFrame:
+    """One row per ``key``, a column or several: the largest ``by`` value (NULL loses), then ``tie_order`` ascending."""
     w = Window.partitionBy(key).orderBy(
         *[c.desc_nulls_last() for c in by],
         *[F.col(c).asc_nulls_last() for c in tie_order],

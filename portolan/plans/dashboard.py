@@ -26,6 +26,11 @@ def arrival_levels(fact: DataFrame, immigrants: DataFrame, countries: DataFrame)
     per_code = arrivals.groupBy("year", "month", "res", "visatype").agg(
         F.count(F.lit(1)).alias("n"), F.count("departure_date").alias("departed")
     )
+    return count_levels(per_code, countries)
+
+
+def count_levels(per_code: DataFrame, countries: DataFrame) -> DataFrame:
+    """The levels of :func:`arrival_levels` from arrivals ``n`` and departures ``departed`` per month, residence code and visa type."""
     decoded = decode(per_code, "res", numeric_lookup(countries, "country"), "country")
     rolled = decoded.rollup(*KEYS).agg(
         F.bit_count(F.grouping_id()).alias("coarser_by"),
