@@ -15,6 +15,7 @@ from portolan import schemas
 from portolan.functions.dates import sas_date
 from portolan.plans import model
 from portolan.operators.keys import rank_ids
+from portolan.session import run_folder
 from portolan.sources import delivered, tables
 from portolan.sources import labels as L
 
@@ -104,7 +105,11 @@ class Sources:
     # code lists
     @cached_property
     def label_entries(self) -> DataFrame:
-        return L.entries(self.label_lines)
+        """Every code and label of the label file, parsed once however many lookups use them."""
+        path = run_folder(self.spark, "label-entries")
+        parsed = L.entries(self.label_lines)
+        parsed.coalesce(1).write.parquet(path)
+        return self.spark.read.schema(parsed.schema).parquet(path)
 
     @cached_property
     def dim_countries(self) -> DataFrame:
