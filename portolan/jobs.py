@@ -23,9 +23,10 @@ from portolan.operators import quality
 from portolan.plans import airport_climate as nearest_climate
 from portolan.plans import airports, analytics, approx, climate, demography, enriched, forecast, model, models, pipelines
 from portolan.plans.arrival_store import ArrivalStore
-from portolan.plans.context import Sources
+from portolan.plans.context import KeptSources, Sources
 from portolan.session import run_folder
 from portolan.sources import labels as L
+from portolan.sources.storage import replace_table
 from portolan.sources.tables import read_parquet, table_path
 
 
@@ -466,6 +467,16 @@ def arrivals_year_over_year(spark: SparkSession, root: str) -> DataFrame:
     return analytics.arrivals_year_over_year(analytics.arrivals_by_country(src.survivors, src.country_codes))
 
 
+def arrival_record_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every logged version of each arrival record with the time it was valid."""
+    return analytics.arrival_record_history(_sources(spark, root).renamed)
+
+
+def compare_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Missing, new and moved values of every delivery month's columns, against the month before."""
+    return quality.compare_deliveries(_sources(spark, root).arrivals, "i94yr", "i94mon")
+
+
 def late_delivery_profile(spark: SparkSession, root: str) -> DataFrame:
     """Arrival records per delivery month by months of delivery delay."""
     return analytics.late_delivery_profile(_sources(spark, root).renamed)
@@ -536,3 +547,28 @@ def profile_sources(spark: SparkSession, root: str) -> DataFrame:
     names = ["arrivals", "label_lines", "demographics", "airports", "temperatures"]
     profiles = [quality.column_profile(read_parquet(spark, table_path(root, n)), n) for n in names]
     return reduce(DataFrame.unionByName, profiles)
+
+
+LAKE_ANALYSES = (
+    arrivals_by_country, arrivals_by_month, arrivals_by_day, arrivals_by_port, arrivals_by_birth_and_residence,
+    arrivals_by_visa_and_mode, arrivals_by_gender_age_band, arrivals_by_state_demographics,
+    arrivals_with_origin_climate, arrivals_enriched, top_airlines_by_month, flight_passenger_counts,
+    stay_length_by_country, overstays, departure_before_arrival, return_visits, visitors_present_by_day,
+    unknown_country_codes,
+)
+
+
+def lake_analysis(spark: SparkSession, kept: KeptSources, out_root: str, analyses: list[str] | None = None) -> DataFrame:
+    """Answer analyses from kept arrival records and write each result under ``out_root``; report their rows.
+
+    ``analyses`` are names among ``LAKE_ANALYSES``, by default all.  Raw
+    arrivals are not read.  An unknown name fails before anything is written.
+    """
+    known = {f.__name__: f for f in LAKE_ANALYSES}
+    names = list(known) if analyses is None else analyses
+    if unknown := [n for n in names if n not in known]:
+        raise ValueError(f"no such analyses: {unknown}")
+    for name in names:
+        replace_table(known[name](spark, kept), table_path(out_root, name))
+    counts = [(n, spark.read.parquet(table_path(out_root, n)).count()) for n in names]
+    return spark.createDataFrame(counts, "analysis string, n_rows bigint")

@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -195,12 +195,10 @@ def contract_report(
     )
 
 
-def column_profile(df: DataFrame, table: str) -> DataFrame:
-    """Missing and distinct values of every column of ``df``, and its repeated rows.
+def column_cells(schema: StructType) -> Column:
+    """Each column's name and value as text, the value NULL if it is missing.
 
-    NULL, NaN, empty text and text of spaces only are missing.  Values are
-    counted per column and value first, which folds repeats before the
-    shuffle.
+    NULL, NaN, empty text and text of spaces only are missing.
     """
 
     def value(field) -> Column:
@@ -210,7 +208,63 @@ def column_profile(df: DataFrame, table: str) -> DataFrame:
         text = column.cast("string")
         return F.when(F.trim(text) != "", text)
 
-    cells = F.array(*[F.struct(F.lit(f.name).alias("column"), value(f).alias("value")) for f in df.schema])
+    return F.array(*[F.struct(F.lit(f.name).alias("column"), value(f).alias("value")) for f in schema])
+
+
+def compare_deliveries(df: DataFrame, year: str, month: str) -> DataFrame:
+    """Every delivery month's columns beside those of the month delivered before it.
+
+    ``missing_share`` is the share of rows without a value, ``n_new_values``
+    counts values that no earlier month has, and ``shift`` is how far a
+    column's values moved since the month before: 0 if every value has the
+    same share of the rows, 1 if no value is found in both.
+
+    Rows are counted per month, column and value first.  Each count then
+    stands for its own month and, with a minus, for the next one, so that
+    neighbouring months meet without a join.
+    """
+    months = df.groupBy(F.col(year).alias("year"), F.col(month).alias("month")).agg(F.count(F.lit(1)).alias("n_rows"))
+    order = Window.orderBy(F.asc_nulls_first("year"), F.asc_nulls_first("month"))  # one row per month
+    months = small_side(months.withColumn("number", F.row_number().over(order)))
+    found = (
+        df.select(F.col(year).alias("_year"), F.col(month).alias("_month"), F.explode(column_cells(df.schema)).alias("cell"))
+        .groupBy("_year", "_month", "cell.column", "cell.value")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .join(months, F.col("_year").eqNullSafe(F.col("year")) & F.col("_month").eqNullSafe(F.col("month")))
+    )
+    share = F.col("n") / F.col("n_rows")
+    sides = F.array(
+        F.struct(F.col("number"), share.alias("share"), share.alias("own")),
+        F.struct((F.col("number") + 1).alias("number"), (-share).alias("share"), F.lit(None).cast("double").alias("own")),
+    )
+    first = F.min(F.when(F.col("own").isNotNull(), F.col("number"))).over(Window.partitionBy("column", "value"))
+    moved = (
+        found.select("column", "value", F.inline(sides))
+        .groupBy("column", "value", "number")
+        .agg(F.sum("share").alias("share"), F.max("own").alias("own"))
+        .withColumn("is_new", F.col("value").isNotNull() & (first == F.col("number")))
+        .groupBy("column", "number")
+        .agg(
+            F.coalesce(F.max(F.when(F.col("value").isNull(), F.col("own"))), F.lit(0.0)).alias("missing_share"),
+            F.count_if("is_new").alias("n_new_values"),
+            (F.sum(F.abs("share")) / 2).alias("shift"),
+        )
+    )
+    return moved.join(months, "number").select(
+        "year", "month", "column", "n_rows", "missing_share", "n_new_values",
+        F.when(F.col("number") > 1, F.least("shift", F.lit(1.0))).alias("shift"),
+    )
+
+
+def column_profile(df: DataFrame, table: str) -> DataFrame:
+    """Missing and distinct values of every column of ``df``, and its repeated rows.
+
+    NULL, NaN, empty text and text of spaces only are missing.  Values are
+    counted per column and value first, which folds repeats before the
+    shuffle.
+    """
+
+    cells = column_cells(df.schema)
     found = (
         df.select(F.explode(cells).alias("cell"))
         .groupBy("cell.column", "cell.value")

@@ -13,8 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from portolan.functions.dates import mmddyyyy_date, sas_date
+from portolan.functions.dates import mmddyyyy_date, sas_date, yyyymmdd_date
+from portolan.operators.dedup import latest_per_key
 from portolan.operators.joins import lookup_join, small_side
+from portolan.plans.model import SURVIVOR_ORDER, fact_columns
 from portolan.sources.labels import numeric_lookup
 
 
@@ -260,7 +262,7 @@ def departure_before_arrival(fact: DataFrame) -> DataFrame:
 def arrivals_by_gender_age_band(immigrants: DataFrame) -> DataFrame:
     """Arrivals per gender (as given) and ten-year age band (``floor(age/10)*10``)."""
     age = F.col("age")
-    band = F.when(age.isNotNull() & ~F.isnan(age), (F.floor(age / 10) * 10).try_cast("int"))
+    band = F.when(F.abs(age) < 2**31, (F.floor(age / 10) * 10).try_cast("int"))
     return immigrants.groupBy("gender", band.alias("age_band")).agg(
         F.count(F.lit(1)).alias("number_of_arrivals")
     )
@@ -358,6 +360,24 @@ def arrivals_year_over_year(by_country: DataFrame) -> DataFrame:
     )
 
 
+def arrival_record_history(renamed: DataFrame) -> DataFrame:
+    """Every logged version of each arrival record, with the days from and up to which it was valid.
+
+    Rows of a record that were logged on the same day are one version, the
+    first in the survivor order.  Rows without a readable date come first.
+    """
+    logged = renamed.withColumn("valid_from", yyyymmdd_date("date_logged"))
+    versions = latest_per_key(logged, ["cic_id", "valid_from"], [], SURVIVOR_ORDER)
+    in_time = Window.partitionBy("cic_id").orderBy(F.asc_nulls_first("valid_from"))
+    return versions.select(
+        "cic_id",
+        F.row_number().over(in_time).alias("version"),
+        "valid_from",
+        F.lead("valid_from").over(in_time).alias("valid_to"),
+        *fact_columns()[1:],
+    )
+
+
 def late_delivery_profile(renamed: DataFrame) -> DataFrame:
     """How many arrival records each delivery month brings, by months between arrival and delivery.
 
@@ -368,7 +388,7 @@ def late_delivery_profile(renamed: DataFrame) -> DataFrame:
     """
     arrival = sas_date("arrival_date")
     lag = (F.col("year") * 12 + F.col("month")) - (F.year(arrival) * 12 + F.month(arrival))
-    counts = renamed.groupBy("year", "month", lag.cast("int").alias("lag_months")).agg(
+    counts = renamed.groupBy("year", "month", lag.try_cast("int").alias("lag_months")).agg(
         F.count(F.lit(1)).alias("n_records")
     )
     totals = Window.partitionBy("year", "month")

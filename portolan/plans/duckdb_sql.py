@@ -183,6 +183,11 @@ SELECT f.year, f.month, c.country, CAST(count(*) AS BIGINT) AS number_of_arrival
 FROM facts f JOIN country_codes c ON f.res = c.code_num
 GROUP BY f.year, f.month, c.country"""
 
+ARRIVALS_BY_COUNTRY_AND_AIRLINE = _with(ARRIVAL_CTES, LABEL_CTES) + """
+SELECT f.year, f.month, c.country, f.airline, CAST(count(*) AS BIGINT) AS number_of_arrivals
+FROM facts f JOIN country_codes c ON f.res = c.code_num
+GROUP BY f.year, f.month, c.country, f.airline"""
+
 ARRIVALS_BY_COUNTRY_PREVIEW = ARRIVALS_BY_COUNTRY + """
 ORDER BY year ASC NULLS LAST, month ASC NULLS LAST, country ASC NULLS LAST LIMIT 20"""
 
@@ -352,7 +357,7 @@ AIRPORT_CLIMATE = _with(_READINGS) + f"""
            month(date) AS calendar_month, avg(temperature) AS mean_temperature, count(*) AS n_readings
     FROM readings
     WHERE regexp_full_match(Latitude, '[0-9]+\\.?[0-9]*[NS]') AND regexp_full_match(Longitude, '[0-9]+\\.?[0-9]*[EW]')
-    GROUP BY ALL
+    GROUP BY 1, 2
 ),
 points AS (
     SELECT ident, arg_min(lon, coordinates) AS lon, arg_min(lat, coordinates) AS lat
@@ -509,6 +514,53 @@ SELECT cic_id, year, month, {_sas('arrival_date')} AS arrival_date, {_sas('depar
        mode, visatype, logged AS date_logged
 FROM latest"""
 
+ARRIVAL_RECORD_HISTORY = f"""
+WITH renamed AS (SELECT {_RENAMES} FROM arrivals),
+logged AS (SELECT *, {_digits_date('date_logged', 1, 5, 7)} AS valid_from FROM renamed),
+versions AS (
+    SELECT * FROM logged
+    QUALIFY row_number() OVER (PARTITION BY cic_id, valid_from ORDER BY {_ORDER}) = 1
+)
+SELECT cic_id, row_number() OVER own AS version, valid_from, lead(valid_from) OVER own AS valid_to, year, month,
+       {_sas('arrival_date')} AS arrival_date, {_sas('departure_date')} AS departure_date, mode, visatype
+FROM versions WINDOW own AS (PARTITION BY cic_id ORDER BY valid_from NULLS FIRST)"""
+
+
+def _cell(name: str, kind: str) -> str:
+    is_missing = f'isnan("{name}")' if kind == "double" else f"trim(\"{name}\") = ''"
+    value = f'"{name}" + 0.0' if kind == "double" else f'"{name}"'
+    return (
+        f"SELECT i94yr AS y, i94mon AS m, '{name}' AS c, "
+        f"CASE WHEN NOT {is_missing} THEN CAST({value} AS VARCHAR) END AS v FROM arrivals"
+    )
+
+
+_CELLS = " UNION ALL ".join(_cell(*c) for c in schemas.RAW_ARRIVAL_COLUMNS)
+
+COMPARE_DELIVERIES = f"""
+WITH months AS (
+    SELECT i94yr AS y, i94mon AS m, count(*) AS n_rows, row_number() OVER (ORDER BY i94yr NULLS FIRST, i94mon NULLS FIRST) AS d
+    FROM arrivals GROUP BY i94yr, i94mon
+),
+shares AS (
+    SELECT d, c, v, count(*) / any_value(n_rows) AS p
+    FROM ({_CELLS}) AS cells JOIN months ON cells.y IS NOT DISTINCT FROM months.y AND cells.m IS NOT DISTINCT FROM months.m
+    GROUP BY d, c, v
+),
+moves AS (
+    SELECT coalesce(new.d, old.d + 1) AS d, coalesce(new.c, old.c) AS c,
+           sum(abs(coalesce(new.p, 0) - coalesce(old.p, 0))) / 2 AS shift
+    FROM shares AS new FULL JOIN shares AS old
+      ON new.d = old.d + 1 AND new.c = old.c AND new.v IS NOT DISTINCT FROM old.v
+    GROUP BY 1, 2
+),
+firsts AS (SELECT c, d, count(*) AS n FROM (SELECT c, v, min(d) AS d FROM shares WHERE v IS NOT NULL GROUP BY c, v) GROUP BY c, d)
+SELECT months.y AS year, months.m AS month, moves.c AS "column", n_rows, coalesce(missing.p, 0) AS missing_share,
+       coalesce(firsts.n, 0) AS n_new_values, CASE WHEN months.d > 1 THEN shift END AS shift
+FROM months JOIN moves USING (d)
+LEFT JOIN (SELECT * FROM shares WHERE v IS NULL) AS missing ON missing.d = months.d AND missing.c = moves.c
+LEFT JOIN firsts ON firsts.d = months.d AND firsts.c = moves.c"""
+
 QUARANTINE_ARRIVALS = _with(LABEL_CTES) + f"""
 SELECT cicid AS cic_id, reason, CAST(count(*) AS BIGINT) AS n_rows FROM (
     SELECT cicid, 'bad_arrival_date' AS reason FROM arrivals WHERE {_sas('arrdate')} IS NULL

@@ -29,6 +29,7 @@ from portolan.plans import model
 from portolan.plans.context import Sources
 from portolan.session import run_folder
 from portolan.sources import storage
+from portolan.sources.csv import read_typed_csv
 from portolan.sources.sas import read_sas_files
 from portolan.sources.tables import table_path
 from portolan.sources.versions import Version, Versions
@@ -380,6 +381,20 @@ def stage_arrival_files(spark: SparkSession, inputs: list[str], staging_path: st
     return spark.read.parquet(staging_path)
 
 
+def stage_arrivals_csv(spark: SparkSession, inputs: list[str], staging_path: str) -> DataFrame:
+    """Stage arrival records delivered as CSV exports as one table, as typed as that from record files.
+
+    A row index or other columns in front are left out.  A file without one
+    of the 28 columns, or with other text in a column of numbers, fails the
+    run; an earlier staging then stays as it was.
+    """
+    files = [f for path in inputs for f in storage.data_files(spark, path)]
+    if not files:
+        raise EmptyInputError(f"no files at {inputs}")
+    storage.replace_table(read_typed_csv(spark, files, schemas.RAW_ARRIVAL_COLUMNS), staging_path)
+    return spark.read.parquet(staging_path)
+
+
 def ingest_sas(
     spark: SparkSession, pattern: str, staging_path: str, sas_format: str = "sas7bdat"
 ) -> DataFrame:

@@ -99,6 +99,22 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(files)
 
 
+def first_lines(spark: SparkSession, files: list[str]) -> dict[str, str]:
+    """The first line of each text file; many files are opened at a time."""
+    jvm = spark.sparkContext._jvm
+
+    def line(file: str) -> str:
+        fs, p = _fs_and_path(spark, file)
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
+        try:
+            return reader.readLine() or ""
+        finally:
+            reader.close()
+
+    with ThreadPoolExecutor(OPEN_FILES) as pool:
+        return dict(zip(files, pool.map(line, files), strict=True))
+
+
 def file_schemas(spark: SparkSession, files: list[str]) -> dict[str, str]:
     """The different schemas among Parquet ``files``, as text, each with the first file that has it.
 

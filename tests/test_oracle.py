@@ -72,6 +72,8 @@ CASES = {
     "overstay_rate_by_country": sql.OVERSTAY_RATE_BY_COUNTRY,
     "overstays_by_visa_type": sql.OVERSTAYS_BY_VISA_TYPE,
     "lake_orphan_rows": sql.LAKE_ORPHAN_ROWS,
+    "arrival_record_history": sql.ARRIVAL_RECORD_HISTORY,
+    "compare_deliveries": sql.COMPARE_DELIVERIES,
 }
 
 
