@@ -21,8 +21,7 @@ from portolan.functions.dates import iso_text, mmddyyyy_date, sas_date, yyyymmdd
 from portolan.functions.text import US_COVERAGE_ALIASES
 from portolan.operators import quality
 from portolan.plans import airport_climate as nearest_climate
-from portolan.plans import airports, analytics, approx, climate, demography, enriched, forecast, model, models, pipelines
-from portolan.plans.arrival_store import ArrivalStore
+from portolan.plans import airports, analytics, approx, arrival_store, climate, demography, enriched, forecast, model, models, pipelines
 from portolan.plans.context import KeptSources, Sources
 from portolan.session import run_folder
 from portolan.sources import labels as L
@@ -424,14 +423,14 @@ def append_arrival_month(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_arrival_corrections(spark: SparkSession, root: str) -> DataFrame:
     """Merge all arrival records into a new, empty fact store; latest logged version wins."""
-    return pipelines.upsert_arrival_corrections(
+    return arrival_store.upsert_arrival_corrections(
         spark, _sources(spark, root).renamed, run_folder(spark, "fact-store")
     )
 
 
 def run_scheduled_load(spark: SparkSession, root: str) -> DataFrame:
     """Check all deliveries, merge them into a new arrival store and refresh its dashboard; report each delivery."""
-    store = ArrivalStore(spark, run_folder(spark, "arrival-store"))
+    store = arrival_store.ArrivalStore(spark, run_folder(spark, "arrival-store"))
     return store.load(_sources(spark, root), run_folder(spark, "quarantine"))
 
 

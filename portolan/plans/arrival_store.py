@@ -194,3 +194,13 @@ class ArrivalStore:
     def quarantined(self) -> DataFrame:
         """All rows that loads have set aside, with their ``reasons``."""
         return self.spark.read.parquet(*self.state()[1]["quarantine"])
+
+
+def upsert_arrival_corrections(spark: SparkSession, batch: DataFrame, store_path: str) -> DataFrame:
+    """Merge renamed arrival rows into the store at ``store_path``; its fact rows with the date they were logged.
+
+    Only the buckets that hold the batch's records are rewritten.
+    """
+    store = ArrivalStore(spark, store_path)
+    store.merge(batch)
+    return store.records().select(*model.fact_columns(), F.col("logged").alias("date_logged"))

@@ -20,10 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from portolan import schemas
-from portolan.functions.dates import sas_date, yyyymmdd_date
+from portolan.functions.dates import sas_date
 from portolan.functions.text import US_COVERAGE_ALIASES
 from portolan.operators import quality
-from portolan.operators.dedup import latest_per_key
 from portolan.operators.joins import small_side
 from portolan.plans import model
 from portolan.plans.context import Sources
@@ -479,27 +478,6 @@ def load_arrival_months(
     )
 
 
-def upsert_arrival_corrections(spark: SparkSession, batch: DataFrame, store_path: str) -> DataFrame:
-    """Merge renamed arrival rows into a stored fact by ``cic_id``; the latest logged version wins.
-
-    The store keeps each record's whole winning row, so later merges can
-    break ties by the survivor order.  ``date_logged`` NULL loses to any
-    date.  The merged store takes the old one's place when it is complete; a
-    failed merge leaves the old one unchanged.
-    """
-    incoming = batch.withColumn("_logged", yyyymmdd_date("date_logged"))
-    if storage.exists(spark, store_path):
-        incoming = spark.read.parquet(store_path).unionByName(incoming)
-    merged = latest_per_key(incoming, "cic_id", [F.col("_logged")], model.SURVIVOR_ORDER)
-    storage.replace_table(merged, store_path)
-    return upserted_fact(spark.read.parquet(store_path))
-
-
-def upserted_fact(store: DataFrame) -> DataFrame:
-    """The fact columns and the logged date of a merged store, in one projection."""
-    return store.select(*model.fact_columns(), F.col("_logged").alias("date_logged"))
-
-
 QUARANTINE_RULES = [
     "bad_arrival_date",
     "departure_before_arrival",
@@ -558,6 +536,6 @@ def quarantine_arrivals(spark: SparkSession, src: Sources, out_root: str) -> Dat
     flagged = quarantine_reasons(src.arrivals, src.country_codes, src.dim_cities)
     clean = flagged.where(F.size("reasons") == 0).drop("reasons")
     bad = flagged.where(F.size("reasons") > 0)
-    clean.write.mode("overwrite").parquet(table_path(out_root, "arrivals_clean"))
-    bad.write.mode("overwrite").parquet(table_path(out_root, "arrivals_quarantine"))
+    storage.replace_table(clean, table_path(out_root, "arrivals_clean"))
+    storage.replace_table(bad, table_path(out_root, "arrivals_quarantine"))
     return quarantine_report(spark.read.parquet(table_path(out_root, "arrivals_quarantine")))

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from arrival_rows import arrival, frame
 from conftest import rows
 from portolan import schemas
-from portolan.plans import dashboard, model, pipelines
+from portolan.functions.dates import yyyymmdd_date
+from portolan.operators.dedup import latest_per_key
+from portolan.plans import dashboard, model
 from portolan.plans.arrival_store import ArrivalStore
 from portolan.plans.context import Sources
 from portolan.sources.tables import table_path
@@ -129,9 +131,9 @@ def test_stopped_load_changes_nothing_and_can_run_again(spark, labels, tmp_path,
 def test_merging_again_or_in_another_order_changes_nothing(spark, labels, tmp_path):
     codes = clean_codes(spark, labels)
     batch = frame(spark, deliveries(codes, 4, [1, 2, 3], 20))
-    want = ordered(pipelines.upsert_arrival_corrections(spark, model.arrivals_renamed(batch), str(tmp_path / "whole")))
+    logged = model.arrivals_renamed(batch).withColumn("logged", yyyymmdd_date("date_logged"))
+    want = ordered(latest_per_key(logged, "cic_id", [F.col("logged")], model.SURVIVOR_ORDER))
     store = ArrivalStore(spark, str(tmp_path / "parts"), n_buckets=4)
     for month in (3, 1, 2, 1):
         store.merge(model.arrivals_renamed(batch.where(F.col("i94mon") == month)))
-    fact = store.records().select(*model.fact_columns(), F.col("logged").alias("date_logged"))
-    assert ordered(fact) == want
+    assert ordered(store.records()) == want

@@ -121,7 +121,7 @@ def test_month_loads_are_idempotent_and_order_free(spark, src, tmp_path):
 
 
 def test_upsert_keeps_latest_logged_version(spark, tmp_path):
-    from portolan.plans import model
+    from portolan.plans import arrival_store, model
 
     batch = model.arrivals_renamed(frame(spark, [
         arrival(1.0, depdate=None, dtadfile="20160401"),
@@ -130,9 +130,9 @@ def test_upsert_keeps_latest_logged_version(spark, tmp_path):
         arrival(2.0, dtadfile="junk", depdate=20580.0),
     ]))
     store = str(tmp_path / "store")
-    first = sorted(rows(pipelines.upsert_arrival_corrections(spark, batch.where("date_logged is null"), store)))
-    merged = sorted(rows(pipelines.upsert_arrival_corrections(spark, batch, store)))
-    again = sorted(rows(pipelines.upsert_arrival_corrections(spark, batch, store)))
+    first = sorted(rows(arrival_store.upsert_arrival_corrections(spark, batch.where("date_logged is null"), store)))
+    merged = sorted(rows(arrival_store.upsert_arrival_corrections(spark, batch, store)))
+    again = sorted(rows(arrival_store.upsert_arrival_corrections(spark, batch, store)))
     assert merged == again and len(first) == 1
     by_id = {r[0]: r for r in merged}
     assert by_id[1.0][4] is not None and str(by_id[1.0][7]) == "2016-05-01"
