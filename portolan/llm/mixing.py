@@ -29,10 +29,18 @@ DOCUMENTS_PER_SLICE = 4096
 
 
 def leaf_path(lang: Column, source: Column) -> Column:
-    """``domain/lang/source``; NULL names count as ``unknown``."""
-    source = F.coalesce(source, F.lit("unknown"))
+    """``domain/lang/source``; NULL names count as ``unknown``.
+
+    A slash inside a name is written ``%2F`` and a percent sign ``%25``, so
+    that joined paths of different leaves stay different.
+    """
+
+    def name(value: Column) -> Column:
+        escaped = F.replace(F.replace(value, F.lit("%"), F.lit("%25")), F.lit("/"), F.lit("%2F"))
+        return F.coalesce(escaped, F.lit("unknown"))
+
     domain = F.when(source.isin(CRAWLS), "crawl").otherwise("curated")
-    return F.array(domain, F.coalesce(lang, F.lit("unknown")), source)
+    return F.array(domain, name(lang), name(source))
 
 
 def _shared_out(nodes: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import cache
 
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 from portolan.sources.tables import read_source
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
+LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 _LINE_BREAK = 10
 
 
@@ -34,6 +36,16 @@ def _encoding(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=known, special_tokens={}), lengths
 
 
+def pieces(text: str) -> list[str]:
+    """``text`` cut where very long runs of blanks end, with the same tokens as the whole.
+
+    A run's last blank belongs to what follows it, so the cut is before it;
+    the pattern would need a step back for every blank to find that place.
+    """
+    cuts = [m.end() - 1 for m in LONG_BLANKS.finditer(text) if m.end() < len(text)]
+    return [text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)], strict=True)]
+
+
 def section_counts(text: str, encoding: tiktoken.Encoding, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each line of ``text`` its first character, its length in characters and its tokens.
 
@@ -41,7 +53,7 @@ def section_counts(text: str, encoding: tiktoken.Encoding, lengths: np.ndarray)
     belongs to the line of that character.
     """
     data = np.frombuffer(text.encode(), dtype=np.uint8)
-    tokens = lengths[encoding.encode_to_numpy(text)]
+    tokens = lengths[np.concatenate([encoding.encode_to_numpy(piece) for piece in pieces(text)])]
     starts = np.cumsum(tokens) - tokens
     cuts = np.flatnonzero(data[:-1] == _LINE_BREAK) + 1
     edges = np.concatenate([[0], cuts, [len(data)]])

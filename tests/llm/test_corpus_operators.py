@@ -163,3 +163,21 @@ def test_section_tokens_add_up(spark):
     df = documents(spark, [(1, "ab\n\n"), (2, None), (3, ""), (4, "é")])
     got = [tuple(r) for r in tokens.count_tokens(df, ranks).orderBy("doc_id", "section").collect()]
     assert got == [(1, 0, 0, 3, 3), (1, 1, 3, 1, 0), (4, 0, 0, 1, 2)]
+
+
+def test_slashes_in_names_keep_sources_apart(spark):
+    df = documents(spark, [(1, prose(1, 50), "en/a", "b"), (2, prose(2, 50), "en", "a/b"), (3, prose(3, 50), "en%2Fa", "b")])
+    got = mixing.mixed(df, "times", budget_share=1.0, max_epochs=1).collect()
+    assert sorted(r.doc_id for r in got) == [1, 2, 3]
+
+
+def test_long_runs_of_blanks_have_the_same_tokens():
+    known = {bytes([k]): k for k in range(256)} | {b"  ": 256, b"    ": 257, b" x": 258}
+    ranks = b"\n".join(base64.b64encode(t) + b" %d" % r for t, r in known.items())
+    encoding, lengths = tokens._encoding(ranks)
+    text = "a" + " " * 20_001 + "x\n\n" + "\t" * 15_000 + "\ny z" + " " * 12_000
+    parts = tokens.pieces(text)
+    assert len(parts) == 3 and "".join(parts) == text
+    assert [t for p in parts for t in encoding.encode(p)] == encoding.encode(text)
+    first, n_chars, counts = tokens.section_counts("b" + " " * 3_000_000 + "x", encoding, lengths)
+    assert n_chars.tolist() == [3_000_002] and counts.tolist() == [1 + -(-2_999_999 // 4) + 1 + 1]
