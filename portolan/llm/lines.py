@@ -3,9 +3,13 @@
 A line is boilerplate if it stands on at least ``MIN_SITES`` sites and in at
 least ``MIN_CONTEXTS`` different contexts.  A context is the nearest text
 before and after the line that is not widespread itself, so passages of
-several lines are judged like single lines, and short lines like long ones.  Documents that are mostly
-widespread text are copies or near copies of each other.  They give no
-context: copies are for near-duplicate removal to settle.
+several lines are judged like single lines, and short lines like long ones.
+Documents that are mostly widespread text are copies or near copies of each
+other.  They give no context: copies are for near-duplicate removal to settle.
+
+The sites of every line are counted by HyperLogLog sketches, which merge on
+their way through the shuffle.  Only lines whose estimate is too close to the
+threshold are counted exactly.
 """
 
 from __future__ import annotations
@@ -23,6 +27,8 @@ from portolan.sources.tables import read_source
 
 MIN_SITES = 10
 MIN_CONTEXTS = 10
+SKETCH_BITS = 10  # sketches of 1,024 registers, with a standard error of 3.3 %
+MARGIN = 0.2  # estimates closer to the threshold, six standard errors, are settled exactly
 MIN_WORDS = 3  # of lines that tell contexts apart; shorter ones, such as dates and counts, differ between copies
 
 _LONG = rf"[^\x20\x09-\x0D](?:[^\x20\x09-\x0D]*[\x20\x09-\x0D]+[^\x20\x09-\x0D]+){{{MIN_WORDS - 1}}}"
@@ -52,13 +58,21 @@ def line_table(documents: DataFrame, site: str) -> DataFrame:
     )
 
 
-def widespread_lines(lines: DataFrame) -> DataFrame:
-    """``line`` hashes that stand on enough sites; lines of one site are set aside first."""
+def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
+    """``line`` hashes that stand on at least ``min_sites`` sites, however often a document or its rows repeat."""
     single = lines.select("site", F.explode("lines.line").alias("line"))
-    spread = single.groupBy("line").agg(F.min("site").alias("low"), F.max("site").alias("high"), F.count(F.lit(1)).alias("n"))
-    spread = small_side(written(spread.where(f"low < high and n >= {MIN_SITES}").select("line"), "lines-spread"))
-    sites = single.join(spread, "line", "left_semi").distinct().groupBy("line").count()
-    return written(sites.where(f"count >= {MIN_SITES}").select("line"), "lines-widespread")
+    sketches = single.groupBy("line").agg(F.hll_sketch_agg(F.xxhash64("site"), F.lit(SKETCH_BITS)).alias("sites"))
+    estimates = sketches.select("line", F.hll_sketch_estimate("sites").alias("n_sites"))
+    spread = written(estimates.where(F.col("n_sites") >= (1 - MARGIN) * min_sites), "lines-spread")
+    certain = F.col("n_sites") > (1 + MARGIN) * min_sites
+    exact = (
+        single.join(small_side(spread.where(~certain).select("line")), "line", "left_semi")
+        .distinct()
+        .groupBy("line")
+        .count()
+        .where(F.col("count") >= min_sites)
+    )
+    return written(spread.where(certain).select("line").union(exact.select("line")), "lines-widespread")
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
