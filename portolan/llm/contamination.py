@@ -27,6 +27,14 @@ def plain_words(text: Column) -> Column:
     return let(plain, lambda t: F.when(t == "", F.array().cast("array<string>")).otherwise(F.split(t, " ")))
 
 
+def shingles(word_list: Column) -> Column:
+    """Hashes of all runs of five words by position; fewer words count as one run, none as no run."""
+    return let(
+        word_list,
+        lambda w: F.when(F.size(w).between(1, SHINGLE_WORDS - 1), F.array(F.xxhash64(w))).otherwise(run_hashes(w, SHINGLE_WORDS)),
+    )
+
+
 def fingerprint(word_list: Column) -> Column:
     """The SimHash of a list of words: each bit as in most of the words' hashes."""
     return let(
@@ -72,7 +80,7 @@ def _items(benchmark: DataFrame) -> DataFrame:
             "item_id",
             F.size("words").alias("n_words"),
             fingerprint(F.col("words")).alias("print"),
-            run_hashes(F.col("words"), SHINGLE_WORDS).alias("shingles"),
+            shingles(F.col("words")).alias("shingles"),
         )
         .where(F.size("shingles") > 0),
         "contamination-items",
@@ -97,7 +105,7 @@ def _windows(documents: DataFrame, items: DataFrame) -> DataFrame:
     """
     places = items.select("n_words", F.posexplode("shingles").alias("offset", "shingle")).distinct()
     hits = (
-        documents.select("doc_id", F.posexplode(run_hashes(plain_words(F.col("text")), SHINGLE_WORDS)).alias("at", "shingle"))
+        documents.select("doc_id", F.posexplode(shingles(plain_words(F.col("text")))).alias("at", "shingle"))
         .join(small_side(places), "shingle")
         .select("doc_id", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start"), "n_words")
         .distinct()
@@ -117,7 +125,7 @@ def _windows(documents: DataFrame, items: DataFrame) -> DataFrame:
             "start",
             "n_words",
             fingerprint(F.col("window")).alias("print"),
-            F.array_distinct(run_hashes(F.col("window"), SHINGLE_WORDS)).alias("shingles"),
+            F.array_distinct(shingles(F.col("window"))).alias("shingles"),
         ),
         "contamination-windows",
     )
@@ -128,8 +136,9 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Columns ``doc_id``, ``item_id``, ``start`` (the window's first word),
     ``n_words``, ``distance`` (bits) and ``similarity``.  Items of fewer than
-    five words can't be told from ordinary prose and match nothing, as do
-    NULL and empty texts and rows without an id.
+    five words can't be told from ordinary prose inside a text, so they match
+    only documents that consist of them.  NULL and empty texts and rows without
+    an id match nothing.  Among equally similar windows the first one counts.
     """
     items = _items(benchmark)
     windows = _windows(documents.where("doc_id is not null"), items)

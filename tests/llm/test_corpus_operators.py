@@ -1,11 +1,14 @@
 """Boilerplate lines, contamination, mixing, URLs, conversations, licences and tokens on invented rows."""
 
 import base64
+import random
 import re
 import textwrap
+from collections import Counter
 
 import pytest
 from corpus_rows import ODD, documents, prose
+from pyspark.sql import functions as F
 
 from portolan.llm import contamination, conversations, licences, lines, mixing, tokens, urls
 
@@ -24,6 +27,20 @@ def test_boilerplate_goes_but_copies_stay(spark):
     assert lines.cut_boilerplate(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("min_sites", [10, 300])
+def test_widespread_lines_equal_a_count_of_sites(spark, min_sites):
+    draw = random.Random(min_sites)
+    rows = []
+    for line in range(60):
+        sites = draw.sample(range(2 * min_sites), draw.randint(min_sites * 3 // 5, min_sites * 7 // 5))
+        rows += [(None, f"line number {line}", "en", f"s{k}" if k else None) for k in sites for _ in range(draw.randint(1, 3))]
+    table = lines.line_table(documents(spark, rows), "source")
+    names = {r.h: r.text for r in documents(spark, rows).select("text", F.xxhash64("text").alias("h")).distinct().collect()}
+    counts = Counter(text for text, _ in {(r[1], r[3]) for r in rows})
+    got = [names[r.line] for r in lines.widespread_lines(table, min_sites).collect()]
+    assert sorted(got) == sorted(text for text, n in counts.items() if n >= min_sites)
+
+
 def test_shared_passages_go_whatever_stands_around_them(spark):
     passage = "We made up this notice\nof three whole lines\nfor the test alone"
     rows = [(k, f"{prose(100 + k, 30)}\n\n{passage}\n\n{prose(300 + k, 30)}", "en", f"s{k % 12}") for k in range(24)]
@@ -45,15 +62,17 @@ def test_short_boilerplate_goes_and_bare_marks_stay(spark):
 def test_benchmark_items_are_found_with_other_case_and_punctuation(spark):
     items = [(1, prose(1, 40)), (2, prose(2, 15)), (3, "too short"), (4, None), (5, prose(2, 15))]
     hidden = re.sub(" ", ", ", prose(1, 40).upper())
-    rows = [(1, f"{prose(50, 200)} {hidden} {prose(51, 90)}"), (2, prose(2, 15)), (3, prose(7, 300)), (4, "too short")]
+    rows = [(1, f"{prose(50, 200)} {hidden} {prose(51, 90)}"), (2, prose(2, 15)), (3, prose(7, 300)), (4, "Too short!")]
+    rows += [(6, f"too short {prose(8, 30)}"), (7, "too short indeed")]
     rows += [(5, f"{prose(60, 30)} {' '.join(prose(1, 40).split()[:20])}")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     df = documents(spark, rows + ODD)
     got = contamination.contaminated(df, benchmark).collect()
-    assert {(r.doc_id, r.item_id, r.start) for r in got} == {(1, 1, 200), (2, 2, 0), (2, 5, 0)}
+    assert {(r.doc_id, r.item_id, r.start) for r in got} == {(1, 1, 200), (2, 2, 0), (2, 5, 0), (4, 3, 0)}
     left = contamination.drop_contaminated(df, benchmark)
-    assert left.columns == df.columns and left.count() == df.count() - 2
+    assert left.columns == df.columns and left.count() == df.count() - 3
     assert contamination.drop_contaminated(df, benchmark.limit(0)).count() == df.count()
+    assert contamination.contaminated(df.limit(0), benchmark).count() == 0
 
 
 def test_edited_copies_of_an_item_with_several_ids_are_found(spark):
