@@ -26,8 +26,12 @@ SPREADS = [0.06, 0.05, 0.12, 0.12]
 DIMENSIONS = range(len(SPREADS))
 
 BULK = 0.75  # share of a group's documents that the estimate rests on
-C_STEPS = 3  # concentration steps; each keeps the closest BULK of a group and fits again
+STARTS = 5  # estimates from random vectors that the search starts from, besides the median
+DRAWN = len(SPREADS) + 1  # vectors that a random start rests on
+FIRST_STEPS = 2  # concentration steps of every start; then the start of the smallest determinant goes on alone
+SETTLED = 0.999  # the search ends when no group's determinant falls below this share of the one before
 MIN_ROWS = 50  # smaller sources are judged together, by language
+MIN_POOLED = 5 * len(SPREADS)  # with fewer documents than that, the base rules decide alone
 MAX_DISTANCE = 5.0  # for four dimensions, one normal vector in 20,000 lies farther out
 
 
@@ -121,8 +125,8 @@ def _bulk_correction() -> float:
 
 
 def _estimate(means: list[Column], covariance: dict[tuple[int, int], Column], groups: DataFrame) -> DataFrame:
-    """Per group ``mean`` and ``root``, the Cholesky factor of the covariance by rows."""
-    df = groups.select("lang", "source", F.array(*means).alias("mean"), *[
+    """Per group and start ``mean``, ``root``, the Cholesky factor of the covariance by rows, and its ``determinant``."""
+    df = groups.select("lang", "source", "start", F.array(*means).alias("mean"), *[
         (c + (SPREADS[i] ** 2 if i == j else 0.0)).alias(f"c{i}{j}") for (i, j), c in covariance.items()
     ])
     for i in DIMENSIONS:
@@ -133,7 +137,11 @@ def _estimate(means: list[Column], covariance: dict[tuple[int, int], Column], gr
             root = F.sqrt(F.greatest(rest, F.lit(1e-12))) if i == j else rest / F.col(f"r{j}{j}")
             df = df.withColumn(f"r{i}{j}", root)
     rows = [F.array(*[F.col(f"r{i}{j}") for j in range(i + 1)]) for i in DIMENSIONS]
-    return df.select("lang", "source", F.struct("mean", F.array(*rows).alias("root")).alias("estimate"))
+    determinant = F.lit(1.0)
+    for i in DIMENSIONS:
+        determinant = determinant * F.col(f"r{i}{i}") * F.col(f"r{i}{i}")
+    estimate = F.struct("mean", F.array(*rows).alias("root"), determinant.alias("determinant"))
+    return df.select("lang", "source", "start", estimate.alias("estimate"))
 
 
 def distance(vector: Column, estimate: Column) -> Column:
@@ -154,70 +162,103 @@ def _named(column: Column) -> Column:
     return F.coalesce(column.cast("string"), F.lit(""))
 
 
+def _fit(rows: DataFrame, factor: float) -> DataFrame:
+    """Estimates from the vectors ``v`` of each group and start; ``factor`` scales their covariance."""
+    v = [F.col("v")[i] for i in DIMENSIONS]
+    pairs = [(i, j) for i in DIMENSIONS for j in range(i + 1)]
+    moments = rows.groupBy("lang", "source", "start").agg(
+        *[F.avg(v[i]).alias(f"m{i}") for i in DIMENSIONS],
+        *[(factor * F.covar_pop(v[i], v[j])).alias(f"s{i}{j}") for i, j in pairs],
+    )
+    return _estimate([F.col(f"m{i}") for i in DIMENSIONS], {(i, j): F.col(f"s{i}{j}") for i, j in pairs}, moments)
+
+
+def _starts(data: DataFrame) -> DataFrame:
+    """Estimates to start from: the median with the quartile spread, and small random draws."""
+    draws = [
+        F.struct(F.lit(start).alias("start"), F.min_by("v", F.xxhash64("v", F.lit(start * DRAWN + k))).alias("v"))
+        for start in range(1, STARTS + 1)
+        for k in range(DRAWN)
+    ]
+    quartiles = [F.percentile_approx(F.col("v")[i], [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in DIMENSIONS]
+    groups = written(data.groupBy("lang", "source").agg(*quartiles, F.array(*draws).alias("draws")), "quality-draws")
+    spread = {
+        (i, j): F.pow((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, F.lit(2.0)) if i == j else F.lit(0.0)
+        for i in DIMENSIONS
+        for j in range(i + 1)
+    }
+    median = _estimate([F.col(f"q{i}")[1] for i in DIMENSIONS], spread, groups.withColumn("start", F.lit(0)))
+    drawn = groups.select("lang", "source", F.explode("draws").alias("d")).select("lang", "source", "d.start", "d.v")
+    return written(median.union(_fit(drawn, 1.0)), "quality-start")
+
+
+def _concentrated(data: DataFrame, fitted: DataFrame) -> DataFrame:
+    """One concentration step of each start: estimates from the vectors that lie closest to the last ones."""
+    side = small_side(fitted.select(F.col("lang").alias("_l"), F.col("source").alias("_s"), "start", "estimate"))
+    near = data.join(side, (data["lang"] == side["_l"]) & data["source"].eqNullSafe(side["_s"])).select(
+        "lang", "source", "start", "v", distance(F.col("v"), F.col("estimate")).alias("d")
+    )
+    radius = near.groupBy("lang", "source", "start").agg(F.percentile_approx("d", BULK).alias("radius"))
+    radius = small_side(written(radius, "quality-radius"))
+    same = (near["lang"] == radius["lang"]) & near["source"].eqNullSafe(radius["source"]) & (near["start"] == radius["start"])
+    closest = near.join(radius, same).where(F.col("d") <= F.col("radius"))
+    return written(_fit(closest.select(near["lang"], near["source"], near["start"], "v"), _bulk_correction()), "quality-fit")
+
+
+def _smallest(fitted: DataFrame) -> DataFrame:
+    """Of each group's estimates the one with the smallest determinant."""
+    best = F.min_by(F.struct("start", "estimate"), F.struct("estimate.determinant", "start"))
+    return fitted.groupBy("lang", "source").agg(best.alias("best")).select("lang", "source", "best.start", "best.estimate")
+
+
 def fit_estimates(stats: DataFrame) -> DataFrame:
     """Minimum-covariance-determinant estimates per language and source.
 
-    ``stats`` has ``lang``, ``source`` and ``stats``.  The start is the median
-    and the quartile spread of each dimension; every concentration step keeps
-    the closest ``BULK`` of each group's documents and fits mean and
-    covariance to them.  All documents that pass the base rules count; every
-    pass aggregates per group, so a group of any size is combined before the
-    shuffle.  Sources with fewer than ``MIN_ROWS`` such documents share the
-    estimate of source ``NULL`` in their language.
+    ``stats`` has ``lang``, ``source`` and ``stats``.  The search starts from
+    the median and quartile spread of each dimension and from ``STARTS`` random
+    draws of vectors.  A concentration step keeps the closest ``BULK`` of
+    each group's documents and fits mean and covariance to them, which lowers
+    the determinant.  The start with the smallest one goes on until it settles.
+
+    All documents that pass the base rules count; every pass aggregates per
+    group, so a group of any size is combined before the shuffle.  Sources with
+    fewer than ``MIN_ROWS`` such documents share the estimate of source
+    ``NULL`` in their language, if they have ``MIN_POOLED`` together.
     """
     passed = stats.where(~base_failed(F.col("stats.n_words"), F.col("stats.n_repeat_words"))).select(
         _named(F.col("lang")).alias("lang"),
         _named(F.col("source")).alias("own"),
         feature_vector(F.col("stats")).alias("v"),
     )
-    sizes = passed.groupBy("lang", "own").agg(F.count(F.lit(1)).alias("n"))
-    large = written(sizes.where(F.col("n") >= MIN_ROWS).select("lang", "own", F.col("own").alias("source")), "quality-groups")
-    data = written(passed.join(small_side(large), ["lang", "own"], "left").drop("own"), "quality-vectors")
-
-    v = [F.col("v")[i] for i in DIMENSIONS]
-    pairs = [(i, j) for i in DIMENSIONS for j in range(i + 1)]
-    quartiles = data.groupBy("lang", "source").agg(
-        *[F.percentile_approx(v[i], [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in DIMENSIONS]
+    sizes = written(passed.groupBy("lang", "own").agg(F.count(F.lit(1)).alias("n")), "quality-sizes")
+    own = F.when(F.col("n") >= MIN_ROWS, F.col("own"))
+    pooled = sizes.where(F.col("n") < MIN_ROWS).groupBy("lang").agg(F.sum("n").alias("pooled"))
+    groups = (
+        sizes.join(pooled, "lang", "left")
+        .where((F.col("n") >= MIN_ROWS) | (F.col("pooled") >= MIN_POOLED))
+        .select("lang", "own", own.alias("source"))
     )
-    spread = {
-        (i, j): F.pow((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, F.lit(2.0)) if i == j else F.lit(0.0)
-        for i, j in pairs
-    }
-    fitted = written(_estimate([F.col(f"q{i}")[1] for i in DIMENSIONS], spread, quartiles), "quality-start")
-    correction = _bulk_correction()
-    for _ in range(C_STEPS):
-        near = _with_estimate(data, fitted).select(
-            "lang", "source", "v", distance(F.col("v"), F.col("estimate")).alias("d")
-        )
-        radius = near.groupBy("lang", "source").agg(F.percentile_approx("d", BULK, 1000).alias("radius"))
-        radius = small_side(written(radius, "quality-radius"))
-        same = (near["lang"] == radius["lang"]) & near["source"].eqNullSafe(radius["source"])
-        moments = (
-            near.join(radius, same)
-            .where(F.col("d") <= F.col("radius"))
-            .groupBy(near["lang"], near["source"])
-            .agg(
-                *[F.avg(v[i]).alias(f"m{i}") for i in DIMENSIONS],
-                *[(correction * F.covar_pop(v[i], v[j])).alias(f"s{i}{j}") for i, j in pairs],
-            )
-        )
-        covariance = {(i, j): F.col(f"s{i}{j}") for i, j in pairs}
-        fitted = written(_estimate([F.col(f"m{i}") for i in DIMENSIONS], covariance, moments), "quality-fit")
-    return fitted
-
+    data = written(passed.join(small_side(written(groups, "quality-groups")), ["lang", "own"]).drop("own"), "quality-vectors")
 
-def _with_estimate(df: DataFrame, estimates: DataFrame) -> DataFrame:
-    """``df`` (``lang``, ``source``) with the ``estimate`` of its own group."""
-    side = small_side(estimates.select(F.col("lang").alias("_l"), F.col("source").alias("_s"), "estimate"))
-    return df.join(side, (df["lang"] == side["_l"]) & df["source"].eqNullSafe(side["_s"]), "left").drop("_l", "_s")
+    starts = _starts(data)
+    for _ in range(FIRST_STEPS):
+        starts = _concentrated(data, starts)
+    best = written(_smallest(starts), "quality-best")
+    while True:
+        both = best.withColumn("step", F.lit(0)).union(_concentrated(data, best).withColumn("step", F.lit(1)))
+        before, after = (F.max(F.when(F.col("step") == k, F.col("estimate.determinant"))) for k in (0, 1))
+        falling = both.groupBy("lang", "source").agg((after < SETTLED * before).alias("falls")).where("falls")
+        best = written(_smallest(both), "quality-best")
+        if falling.isEmpty():
+            return best.select("lang", "source", "estimate")
 
 
 def judge(df: DataFrame, estimates: DataFrame, lang: Column, source: Column, stats: Column, verdict: str) -> DataFrame:
     """Add the struct ``verdict``: ``distance``, ``base_failed`` and ``kept``.
 
     A document is kept if it passes the base rules and lies within
-    ``MAX_DISTANCE`` of its group's estimate.  Without any estimate for its
-    language the distance is NULL and the base rules decide alone.
+    ``MAX_DISTANCE`` of its group's estimate.  Where too few documents make up
+    its group the distance is NULL and the base rules decide alone.
     """
     own = small_side(estimates.select(
         F.col("lang").alias("_own_lang"), F.col("source").alias("_own_source"), F.col("estimate").alias("_own_estimate")
@@ -266,13 +307,11 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def keep_good(documents: DataFrame) -> DataFrame:
     """The rows of ``documents`` that pass the quality rules, columns unchanged.
 
-    Statistics are computed once to fit the estimates and again to filter,
-    so texts are never shuffled.
+    Documents are written once with their statistics beside them, so these are
+    computed once and texts are never shuffled.
     """
-    stats = text_statistics(documents["text"])
-    fitted = fit_estimates(written(documents.select("lang", "source", stats.alias("stats")), "quality-statistics"))
     own, verdict = free_name(documents, "_stats"), free_name(documents, "_verdict")
-    judged = judge(
-        documents.withColumn(own, stats), fitted, F.col("lang"), F.col("source"), F.col(own), verdict
-    )
+    known = written(documents.withColumn(own, text_statistics(documents["text"])), "quality-statistics")
+    fitted = fit_estimates(known.select("lang", "source", F.col(own).alias("stats")))
+    judged = judge(known, fitted, F.col("lang"), F.col("source"), F.col(own), verdict)
     return judged.where(F.col(f"{verdict}.kept")).select(*[F.col(f"`{c}`") for c in documents.columns])

@@ -2,7 +2,10 @@
 
 import re
 from collections import Counter
+from itertools import combinations
 
+import numpy as np
+import pytest
 from corpus_rows import ODD, documents, prose
 from pyspark.sql import functions as F
 
@@ -50,3 +53,29 @@ def test_outliers_go_and_clean_documents_stay(spark):
     ids = {r.doc_id for r in kept.collect()}
     assert ids == {k for k in range(200)} | {905, None}
     assert quality.keep_good(rows.limit(0)).count() == 0
+
+
+def test_a_handful_of_documents_is_judged_by_the_base_rules_alone(spark):
+    rows = [(k, prose(k, 60), "en", "s0") for k in range(3)] + [(3, "extraordinarily " + " ".join(f"incomprehensible{k}" for k in range(60)), "en", "s1")]
+    assert quality.keep_good(documents(spark, rows)).count() == 4
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_the_estimate_has_nearly_the_smallest_determinant(spark, seed, monkeypatch):
+    monkeypatch.setattr(quality, "MIN_POOLED", 10)
+    draw = np.random.default_rng(seed)
+    n = 16
+    chars = np.where(np.arange(n) < 4, 900, 500) + draw.integers(0, 60, n)
+    symbols = np.where(np.arange(n) < 4, 60, 5) + draw.integers(0, 9, n)
+    rows = [("en", "s0", (100, int(c), int(s), 10, int(d), 0)) for c, s, d in zip(chars, symbols, draw.integers(0, 3, n), strict=True)]
+    fields = "n_words long, word_chars long, n_symbols long, n_lines long, n_dup_lines long, n_repeat_words long"
+    stats = spark.createDataFrame(rows, f"lang string, source string, stats struct<{fields}>")
+    vectors = np.array([r.v for r in stats.select(quality.feature_vector(F.col("stats")).alias("v")).collect()])
+
+    def determinant(chosen):
+        covariance = quality._bulk_correction() * np.cov(vectors[list(chosen)].T, bias=True)
+        return np.linalg.det(covariance + np.diag(np.square(quality.SPREADS)))
+
+    smallest = min(map(determinant, combinations(range(n), round(quality.BULK * n))))
+    (fitted,) = quality.fit_estimates(stats).collect()
+    assert smallest * 0.999 <= fitted.estimate.determinant <= smallest * 1.05
