@@ -168,7 +168,7 @@ def _fit(rows: DataFrame, factor: float) -> DataFrame:
     pairs = [(i, j) for i in DIMENSIONS for j in range(i + 1)]
     moments = rows.groupBy("lang", "source", "start").agg(
         *[F.avg(v[i]).alias(f"m{i}") for i in DIMENSIONS],
-        *[(factor * F.covar_pop(v[i], v[j])).alias(f"s{i}{j}") for i, j in pairs],
+        *[(factor * (F.avg(v[i] * v[j]) - F.avg(v[i]) * F.avg(v[j]))).alias(f"s{i}{j}") for i, j in pairs],
     )
     return _estimate([F.col(f"m{i}") for i in DIMENSIONS], {(i, j): F.col(f"s{i}{j}") for i, j in pairs}, moments)
 
