@@ -357,7 +357,7 @@ AIRPORT_CLIMATE = _with(_READINGS) + f"""
            month(date) AS calendar_month, avg(temperature) AS mean_temperature, count(*) AS n_readings
     FROM readings
     WHERE regexp_full_match(Latitude, '[0-9]+\\.?[0-9]*[NS]') AND regexp_full_match(Longitude, '[0-9]+\\.?[0-9]*[EW]')
-    GROUP BY 1, 2
+    GROUP BY 1, 2, 3
 ),
 points AS (
     SELECT ident, arg_min(lon, coordinates) AS lon, arg_min(lat, coordinates) AS lat

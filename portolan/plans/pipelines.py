@@ -106,22 +106,21 @@ def write_tables(spark: SparkSession, tables: dict[str, DataFrame], out_root: st
 def immigration_tables(spark: SparkSession, src: Sources, names: list[str] | None = None) -> dict[str, DataFrame]:
     """The arrival fact, both per-arrival dimensions and both lookups, after the key checks.
 
-    The de-duplicated arrivals are ranked and written into the shared folder
-    once, and all three arrival tables are projected from that copy.  The uniqueness of ``cic_id`` in
-    raw arrivals is only reported; in the fact it must hold.
+    What both dimensions hold of the de-duplicated arrivals is ranked and
+    written into the shared folder once, and they are projected from that
+    copy.  The uniqueness of ``cic_id`` in raw arrivals is only reported; in
+    the fact it must hold.
     """
     names = names or IMMIGRATION_TABLES
     quality.warn_unless_passed(quality.key_report(src.renamed, "cic_id", "raw"), "raw arrival key check")
     arrival_tables = [n for n in names if n in IMMIGRATION_TABLES[:3]]
     out: dict[str, DataFrame] = {}
     if arrival_tables:
-        if len(arrival_tables) > 1:
+        records, fact = src.ranked_travellers, src.fact
+        if {"dim_immigrants", "dim_flight_details"} <= set(arrival_tables):
             path = run_folder(spark, "arrival-records")
-            src.ranked_survivors.write.parquet(path)
+            records.write.parquet(path)
             records = spark.read.parquet(path)
-            fact = model.fact_immigration(records)
-        else:
-            records, fact = src.ranked_survivors, src.fact
         if not quality.warn_unless_passed(quality.key_report(fact, "cic_id", "fact"), "fact key check"):
             raise KeyCheckError("cic_id is not unique in fact_immigration")
         builders = {

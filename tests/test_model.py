@@ -4,6 +4,7 @@ import pytest
 
 from arrival_rows import arrival, frame
 from conftest import rows
+from portolan.operators.dedup import first_per_key
 from portolan.plans import analytics, model
 from portolan.sources import labels
 from test_labels import LABEL_FILE
@@ -75,3 +76,13 @@ def test_ids_are_ranks_whatever_the_partitioning(spark):
     b = rows(model.dim_immigrants(model.arrival_survivors(renamed.repartition(3)), n_buckets=13))
     assert sorted(a) == sorted(b)
     assert sorted((r[0], r[1]) for r in a) == [(i + 1, float(i)) for i in range(1000)]
+
+
+def test_one_row_per_key_whatever_the_key(spark):
+    keys = [None, None, float("nan"), float("nan"), 0.0, -0.0, 1.0, 2.0, 2.0, 2.0, *map(float, range(10, 60))]
+    df = spark.createDataFrame([(k, 100 - n) for n, k in enumerate(keys)], "k double, n int")
+    got = {str(r.k).replace("-", ""): r.n for r in first_per_key(df, "k", ["n"]).collect()}
+    want = {}
+    for n, k in enumerate(keys):
+        want[str(k).replace("-", "")] = 100 - n
+    assert got == want and first_per_key(df, "k", ["n"]).count() == len(want)

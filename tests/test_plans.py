@@ -45,6 +45,11 @@ def test_survivors_drop_repeats_before_the_shuffle(spark, root):
     assert "WindowGroupLimit" in text and "Partial" in text
 
 
+def test_rows_with_an_id_of_their_own_need_no_other_columns(spark, root):
+    text = plan(Sources(spark, root).survivors.select("cic_id", "mode"))
+    assert "ReadSchema: struct<cicid:double,i94mode:double>" in text
+
+
 def test_lookup_is_joined_after_aggregation(spark, root):
     text = plan(jobs.arrivals_by_country(spark, root))
     join_at = text.index("BroadcastHashJoin")
