@@ -4,8 +4,11 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from portolan import jobs
+from portolan.operators.dedup import latest_per_key
+from portolan.plans import model
 from portolan.plans.context import Sources
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -50,6 +53,12 @@ def test_rows_with_an_id_of_their_own_need_no_other_columns(spark, root):
     assert "ReadSchema: struct<cicid:double,i94mode:double>" in text
 
 
+def test_latest_rows_with_a_key_of_their_own_need_no_other_columns(spark, root):
+    renamed = Sources(spark, root).renamed
+    text = plan(latest_per_key(renamed, ["cic_id", "year"], [F.col("month")], model.SURVIVOR_ORDER).select("cic_id", "mode"))
+    assert "ReadSchema: struct<cicid:double,i94yr:double,i94mode:double>" in text
+
+
 def test_lookup_is_joined_after_aggregation(spark, root):
     text = plan(jobs.arrivals_by_country(spark, root))
     join_at = text.index("BroadcastHashJoin")
