@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from portolan.functions.text import in_aliases
 from portolan.operators.joins import small_side
@@ -195,20 +196,25 @@ def contract_report(
     )
 
 
-def column_cells(schema: StructType) -> Column:
-    """Each column's name and value as text, the value NULL if it is missing.
+def value_counts(df: DataFrame, *keys: Column) -> DataFrame:
+    """``column, value, n`` and ``keys``: how many rows have each value of each column, as text.
 
-    NULL, NaN, empty text and text of spaces only are missing.
+    NULL, NaN, empty text and text of spaces only are missing, which gives one
+    NULL value.  Every column is counted by itself, in its own type, so a task
+    holds the values of one column at a time and not those of all.
     """
 
-    def value(field) -> Column:
-        column = F.col(f"`{field.name}`")
+    def counts(field: StructField) -> DataFrame:
+        value = F.col(f"`{field.name}`")
         if field.dataType.typeName() in ("double", "float"):
-            column = F.when(~F.isnan(column), column + F.lit(0.0))  # -0.0 becomes 0.0
-        text = column.cast("string")
-        return F.when(F.trim(text) != "", text)
+            value = F.when(~F.isnan(value), value + F.lit(0.0))  # -0.0 becomes 0.0
+        else:
+            value = F.when(F.trim(value.cast("string")) != "", value.cast("string"))
+        rows = df.select(*keys, value.alias("value"))
+        counted = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n"))
+        return counted.withColumns({"value": F.col("value").cast("string"), "column": F.lit(field.name)})
 
-    return F.array(*[F.struct(F.lit(f.name).alias("column"), value(f).alias("value")) for f in schema])
+    return reduce(DataFrame.unionByName, map(counts, df.schema))
 
 
 def compare_deliveries(df: DataFrame, year: str, month: str) -> DataFrame:
@@ -219,40 +225,40 @@ def compare_deliveries(df: DataFrame, year: str, month: str) -> DataFrame:
     column's values moved since the month before: 0 if every value has the
     same share of the rows, 1 if no value is found in both.
 
-    Rows are counted per month, column and value first.  Each count then
-    stands for its own month and, with a minus, for the next one, so that
-    neighbouring months meet without a join.
+    Rows are counted per month, column and value first.  A value's counts then
+    stand in the order of their months, each beside the one before.
     """
     months = df.groupBy(F.col(year).alias("year"), F.col(month).alias("month")).agg(F.count(F.lit(1)).alias("n_rows"))
     order = Window.orderBy(F.asc_nulls_first("year"), F.asc_nulls_first("month"))  # one row per month
     months = small_side(months.withColumn("number", F.row_number().over(order)))
-    found = (
-        df.select(F.col(year).alias("_year"), F.col(month).alias("_month"), F.explode(column_cells(df.schema)).alias("cell"))
-        .groupBy("_year", "_month", "cell.column", "cell.value")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .join(months, F.col("_year").eqNullSafe(F.col("year")) & F.col("_month").eqNullSafe(F.col("month")))
-    )
-    share = F.col("n") / F.col("n_rows")
-    sides = F.array(
-        F.struct(F.col("number"), share.alias("share"), share.alias("own")),
-        F.struct((F.col("number") + 1).alias("number"), (-share).alias("share"), F.lit(None).cast("double").alias("own")),
+    found = value_counts(df, F.col(year).alias("_year"), F.col(month).alias("_month")).join(
+        months, F.col("_year").eqNullSafe(F.col("year")) & F.col("_month").eqNullSafe(F.col("month"))
     )
-    first = F.min(F.when(F.col("own").isNotNull(), F.col("number"))).over(Window.partitionBy("column", "value"))
+    in_time = Window.partitionBy("column", "value").orderBy("number")
+    follows = F.col("last_number") == F.col("number") - 1
+    stays = F.coalesce(F.col("next_number") == F.col("number") + 1, F.lit(False))
     moved = (
-        found.select("column", "value", F.inline(sides))
-        .groupBy("column", "value", "number")
-        .agg(F.sum("share").alias("share"), F.max("own").alias("own"))
-        .withColumn("is_new", F.col("value").isNotNull() & (first == F.col("number")))
+        found.select("column", "value", "number", (F.col("n") / F.col("n_rows")).alias("share"))
+        .withColumns(
+            {
+                "last_number": F.lag("number").over(in_time),
+                "last_share": F.lag("share").over(in_time),
+                "next_number": F.lead("number").over(in_time),
+            }
+        )
         .groupBy("column", "number")
         .agg(
-            F.coalesce(F.max(F.when(F.col("value").isNull(), F.col("own"))), F.lit(0.0)).alias("missing_share"),
-            F.count_if("is_new").alias("n_new_values"),
-            (F.sum(F.abs("share")) / 2).alias("shift"),
+            F.coalesce(F.max(F.when(F.col("value").isNull(), F.col("share"))), F.lit(0.0)).alias("missing_share"),
+            F.count_if(F.col("value").isNotNull() & F.col("last_number").isNull()).alias("n_new_values"),
+            F.sum(F.abs(F.col("share") - F.when(follows, F.col("last_share")).otherwise(0.0))).alias("moved"),
+            F.sum(F.when(stays, 0.0).otherwise(F.col("share"))).alias("gone"),
         )
     )
+    gone_before = F.lag("gone").over(Window.partitionBy("column").orderBy("number"))  # one row per month
+    moved = moved.withColumn("shift", F.least((F.col("moved") + gone_before) / 2, F.lit(1.0)))
     return moved.join(months, "number").select(
         "year", "month", "column", "n_rows", "missing_share", "n_new_values",
-        F.when(F.col("number") > 1, F.least("shift", F.lit(1.0))).alias("shift"),
+        F.when(F.col("number") > 1, F.col("shift")).alias("shift"),
     )
 
 
@@ -263,12 +269,8 @@ def column_profile(df: DataFrame, table: str) -> DataFrame:
     counted per column and value first, which folds repeats before the
     shuffle.
     """
-
-    cells = column_cells(df.schema)
     found = (
-        df.select(F.explode(cells).alias("cell"))
-        .groupBy("cell.column", "cell.value")
-        .agg(F.count(F.lit(1)).alias("n"))
+        value_counts(df)
         .groupBy("column")
         .agg(
             F.sum("n").alias("n_rows"),

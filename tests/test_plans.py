@@ -59,6 +59,12 @@ def test_latest_rows_with_a_key_of_their_own_need_no_other_columns(spark, root):
     assert "ReadSchema: struct<cicid:double,i94yr:double,i94mode:double>" in text
 
 
+def test_compared_deliveries_count_one_column_at_a_time(spark, root):
+    text = plan(jobs.compare_deliveries(spark, root))
+    assert "Generate" not in text
+    assert "ReadSchema: struct<cicid:double,i94yr:double,i94mon:double>" in text
+
+
 def test_lookup_is_joined_after_aggregation(spark, root):
     text = plan(jobs.arrivals_by_country(spark, root))
     join_at = text.index("BroadcastHashJoin")
