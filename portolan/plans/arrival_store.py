@@ -19,7 +19,7 @@ from pyspark.sql.types import DateType, StructType
 
 from portolan import schemas
 from portolan.functions.dates import sas_date, yyyymmdd_date
-from portolan.operators.dedup import latest_per_key
+from portolan.operators.dedup import may_repeat
 from portolan.plans import dashboard, model
 from portolan.plans.context import Sources
 from portolan.plans.pipelines import quarantine_reasons
@@ -45,6 +45,36 @@ class Merged(NamedTuple):
     changes: dict[tuple[float | None, float | None], tuple[int, int]]
 
 
+def compared_rows(rows: DataFrame) -> DataFrame:
+    """Incoming and ``stored`` rows of records with ``choice``, ``kept`` and ``before``.
+
+    ``choice`` numbers a record's different rows from the best one, which is
+    ``kept``.  ``before`` is the smallest number of earlier deliveries, so it
+    tells when a delivery changes the record.  Only rows whose ``cic_id``
+    others have too are shuffled, and they are thinned to the best one of each
+    record and delivery before they meet, so a record that is delivered very
+    often stays small.
+    """
+    marked = may_repeat(rows, ["cic_id"])
+    alone = marked.where("not _again").withColumns(
+        {"choice": F.lit(1), "kept": F.lit(True), "before": F.lit(None).cast("int")}
+    )
+    record = Window.partitionBy("cic_id")
+    order = [F.desc_nulls_last("logged"), *[F.asc_nulls_last(c) for c in model.SURVIVOR_ORDER]]
+    in_time = record.orderBy(F.desc("stored"), F.asc_nulls_first("year"), F.asc_nulls_first("month"))
+    delivered = Window.partitionBy("cic_id", "stored", "year", "month").orderBy(*order)
+    compared = (
+        marked.where("_again")
+        .withColumn("_rn", F.row_number().over(delivered))
+        .where("_rn = 1")
+        .drop("_rn")
+        .withColumn("choice", F.dense_rank().over(record.orderBy(*order)))
+        .withColumn("kept", F.row_number().over(record.orderBy(*order, F.desc("stored"))) == 1)
+        .withColumn("before", F.min("choice").over(in_time.rowsBetween(Window.unboundedPreceding, -1)))
+    )
+    return alone.unionByName(compared).drop("_again")
+
+
 class ArrivalStore:
     """The arrival records stored under ``root``, one row per ``cic_id``.
 
@@ -104,27 +134,18 @@ class ArrivalStore:
     def _merged(self, state: dict[str, Any], batch: DataFrame) -> Merged:
         """Write the touched buckets and the counts as they are after ``batch``.
 
-        Rows are thinned to the best one of each record and delivery before
-        they meet, so a record that is delivered very often stays small.
-        ``choice`` numbers a record's different rows from the best one, so the
-        smallest number so far tells when a delivery changes the record.
+        :func:`compared_rows` tells which rows stay and which deliveries changed
+        a record.
         """
         bucket = F.pmod(F.xxhash64("cic_id"), F.lit(state["n_buckets"])).cast("int")
         incoming = batch.select(*schemas.ARRIVAL_NAMES, yyyymmdd_date("date_logged").alias("logged"))
         touched = [str(b) for b in range(state["n_buckets"])]
         if state["buckets"]:
             touched = [str(r[0]) for r in incoming.select(bucket).distinct().collect()]  # at most one row per bucket
-        best = latest_per_key(incoming, ["cic_id", "year", "month"], [F.col("logged")], model.SURVIVOR_ORDER)
-        rows = best.withColumn("stored", F.lit(False)).unionByName(
-            self._read(state, touched).withColumn("stored", F.lit(True))
-        )
-        record = Window.partitionBy("cic_id")
-        order = [F.desc_nulls_last("logged"), *[F.asc_nulls_last(c) for c in model.SURVIVOR_ORDER]]
-        in_time = record.orderBy(F.desc("stored"), F.asc_nulls_first("year"), F.asc_nulls_first("month"))
-        rows = (
-            rows.withColumn("choice", F.dense_rank().over(record.orderBy(*order)))
-            .withColumn("kept", F.row_number().over(record.orderBy(*order, F.desc("stored"))) == 1)
-            .withColumn("before", F.min("choice").over(in_time.rowsBetween(Window.unboundedPreceding, -1)))
+        rows = compared_rows(
+            incoming.withColumn("stored", F.lit(False)).unionByName(
+                self._read(state, touched).withColumn("stored", F.lit(True))
+            )
         )
         path = run_folder(self.spark, "arrival-merge")
         rows.withColumn("bucket", bucket).write.parquet(path)

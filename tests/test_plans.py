@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from portolan import jobs
 from portolan.operators.dedup import latest_per_key
 from portolan.plans import model
+from portolan.plans.arrival_store import compared_rows
 from portolan.plans.context import Sources
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -59,6 +60,12 @@ def test_latest_rows_with_a_key_of_their_own_need_no_other_columns(spark, root):
     assert "ReadSchema: struct<cicid:double,i94yr:double,i94mode:double>" in text
 
 
+def test_merged_rows_with_an_id_of_their_own_need_no_other_columns(spark, root):
+    rows = Sources(spark, root).renamed.withColumns({"logged": F.lit(None).cast("date"), "stored": F.lit(False)})
+    text = plan(compared_rows(rows).select("cic_id", "mode"))
+    assert "ReadSchema: struct<cicid:double,i94mode:double>" in text
+
+
 def test_compared_deliveries_count_one_column_at_a_time(spark, root):
     text = plan(jobs.compare_deliveries(spark, root))
     assert "Generate" not in text
