@@ -19,6 +19,9 @@ from pyspark.sql.types import DoubleType, StringType, StructType
 
 from portolan import schemas
 
+# Rows of a file that a task holds at a time. Decoded text is Python objects, so a row takes some KB.
+CHUNK_ROWS = 10_000
+
 
 class SasSchemaError(ValueError):
     """A SAS file lacks a column of the declared schema."""
@@ -69,18 +72,29 @@ def _text_or_none(v):
     return v
 
 
+def decoded_chunks(
+    path: str, schema: StructType, sas_format: str, chunk_rows: int = CHUNK_ROWS, encoding: str = "latin-1"
+) -> Iterator:
+    """The rows of one file under ``schema``, as frames of at most ``chunk_rows`` rows."""
+    import pandas as pd
+
+    with _open(path) as handle:
+        for chunk in pd.read_sas(handle, format=sas_format, chunksize=chunk_rows, encoding=encoding):
+            yield _conform(chunk, schema, path)
+
+
 def read_sas_files(
     spark: SparkSession,
     pattern: str,
     schema: StructType = schemas.RAW_ARRIVAL_SCHEMA,
     sas_format: str = "sas7bdat",
-    chunk_rows: int = 100_000,
+    chunk_rows: int = CHUNK_ROWS,
     encoding: str = "latin-1",
 ) -> DataFrame:
     """Rows of every SAS file matching ``pattern`` under ``schema``.
 
     ``sas_format`` is ``sas7bdat`` or ``xport``.  Each file is one task and
-    is decoded ``chunk_rows`` rows at a time.
+    is decoded ``chunk_rows`` rows at a time, which bounds a task's memory.
     """
     paths = list_files(spark, pattern)
     if not paths:
@@ -88,15 +102,8 @@ def read_sas_files(
     files = spark.sparkContext.parallelize(paths, len(paths)).map(lambda p: (p,)).toDF("path string")
 
     def decode(batches: Iterator) -> Iterator:
-        import pandas as pd
-
         for batch in batches:
             for path in batch["path"]:
-                with _open(path) as handle:
-                    reader = pd.read_sas(
-                        handle, format=sas_format, chunksize=chunk_rows, encoding=encoding
-                    )
-                    for chunk in reader:
-                        yield _conform(chunk, schema, path)
+                yield from decoded_chunks(path, schema, sas_format, chunk_rows, encoding)
 
     return files.mapInPandas(decode, schema)
