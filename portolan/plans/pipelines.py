@@ -24,6 +24,7 @@ from portolan.functions.dates import sas_date
 from portolan.functions.text import US_COVERAGE_ALIASES
 from portolan.operators import quality
 from portolan.operators.joins import small_side
+from portolan.operators.keys import add_range_starts
 from portolan.plans import model
 from portolan.plans.context import Sources
 from portolan.session import run_folder
@@ -96,7 +97,7 @@ def write_tables(spark: SparkSession, tables: dict[str, DataFrame], out_root: st
         if mode == "overwrite":
             storage.replace_table(df, table_path(out_root, name))
         else:
-            df.write.mode(mode).parquet(table_path(out_root, name))
+            df.write.mode(mode).option("compression", storage.COMPRESSION).parquet(table_path(out_root, name))
     return manifest(spark, out_root, list(tables))
 
 
@@ -106,29 +107,24 @@ def write_tables(spark: SparkSession, tables: dict[str, DataFrame], out_root: st
 def immigration_tables(spark: SparkSession, src: Sources, names: list[str] | None = None) -> dict[str, DataFrame]:
     """The arrival fact, both per-arrival dimensions and both lookups, after the key checks.
 
-    What both dimensions hold of the de-duplicated arrivals is ranked and
-    written into the shared folder once, and they are projected from that
-    copy.  The uniqueness of ``cic_id`` in raw arrivals is only reported; in
-    the fact it must hold.
+    What the tables hold of the de-duplicated arrivals is numbered and written
+    into the shared folder once, and they are projected from that copy.  The
+    uniqueness of ``cic_id`` in raw arrivals is only reported; in the copy,
+    and so in the fact, it must hold.
     """
     names = names or IMMIGRATION_TABLES
     quality.warn_unless_passed(quality.key_report(src.renamed, "cic_id", "raw"), "raw arrival key check")
-    arrival_tables = [n for n in names if n in IMMIGRATION_TABLES[:3]]
     out: dict[str, DataFrame] = {}
-    if arrival_tables:
-        records, fact = src.ranked_travellers, src.fact
-        if {"dim_immigrants", "dim_flight_details"} <= set(arrival_tables):
-            path = run_folder(spark, "arrival-records")
-            records.write.parquet(path)
-            records = spark.read.parquet(path)
-        if not quality.warn_unless_passed(quality.key_report(fact, "cic_id", "fact"), "fact key check"):
-            raise KeyCheckError("cic_id is not unique in fact_immigration")
-        builders = {
-            "fact_immigration": lambda: fact,
-            "dim_immigrants": lambda: records.select("id", *model.IMMIGRANT_COLUMNS),
-            "dim_flight_details": lambda: records.select("id", *model.FLIGHT_COLUMNS),
-        }
-        out.update({n: builders[n]() for n in arrival_tables})
+    if arrival_tables := [n for n in names if n in model.ARRIVAL_TABLES]:
+        path = run_folder(spark, "arrival-records")
+        src.numbered_arrivals(arrival_tables).write.option("compression", storage.COMPRESSION).parquet(path)
+        records = spark.read.parquet(path)
+        if n_repeated := records.where("_repeated").count():
+            raise KeyCheckError(f"cic_id is not unique in fact_immigration: {n_repeated} rows repeat one")
+        with_ids = add_range_starts(records, records)
+        for n in arrival_tables:
+            columns = model.ARRIVAL_TABLES[n]
+            out[n] = records.select(*columns) if n == "fact_immigration" else with_ids.select("id", *columns)
     if "dim_countries" in names:
         out["dim_countries"] = src.dim_countries
     if "dim_cities" in names:

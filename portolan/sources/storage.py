@@ -14,6 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+COMPRESSION = "zstd"  # of written tables, which take about half the room that Spark's default needs
 OPEN_FILES = 32  # footers that are read at the same time
 
 
@@ -42,7 +43,7 @@ def replace_table(df: DataFrame, path: str) -> str | None:
     parent, _, name = path.rstrip("/").rpartition("/")
     tag = uuid.uuid4().hex
     fresh, aside = f"{parent}/_new-{name}-{tag}", f"{parent}/_previous-{name}-{tag}"
-    df.write.parquet(fresh)
+    df.write.option("compression", COMPRESSION).parquet(fresh)
     fs, target = _fs_and_path(spark, path)
     path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     had = fs.exists(target)

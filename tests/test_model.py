@@ -5,6 +5,7 @@ import pytest
 from arrival_rows import arrival, frame
 from conftest import rows
 from portolan.operators.dedup import first_per_key
+from portolan.operators.keys import add_range_starts, number_in_ranges
 from portolan.plans import analytics, model
 from portolan.sources import labels
 from test_labels import LABEL_FILE
@@ -86,3 +87,14 @@ def test_one_row_per_key_whatever_the_key(spark):
     for n, k in enumerate(keys):
         want[str(k).replace("-", "")] = 100 - n
     assert got == want and first_per_key(df, "k", ["n"]).count() == len(want)
+
+
+def test_written_rows_get_their_ids_from_what_was_written(spark):
+    keys = [None, None, float("nan"), 0.0, -0.0, 1.0, 2.0, 2.0, 2.0, *map(float, range(10, 60))]
+    df = spark.createDataFrame([(k,) for k in keys], "k double").repartition(5)
+    numbered = number_in_ranges(df, "k", df, n_buckets=7).localCheckpoint()
+    assert numbered.where("_repeated").count() == 4
+    found = add_range_starts(numbered, numbered).orderBy("id").collect()
+    assert [r.id for r in found] == list(range(1, len(keys) + 1))
+    assert [r.k for r in found][:-3] == sorted(keys[3:])
+    assert [str(r.k) for r in found[-3:]] == ["nan", "None", "None"]

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from arrival_rows import arrival, frame
 from conftest import rows
 from portolan import schemas
-from portolan.plans import pipelines
+from portolan.plans import model, pipelines
 from portolan.plans.context import Sources
 from portolan.sources import storage
 from portolan.sources.tables import table_path
@@ -181,3 +181,22 @@ def test_a_failed_replacement_leaves_the_old_table(spark, tmp_path):
     aside = storage.replace_table(spark.read.parquet(path).where("id > 0"), path)
     assert spark.read.parquet(path).count() == 2
     assert spark.read.parquet(aside).count() == 3
+
+
+def test_the_arrival_tables_are_read_from_one_copy(spark, src):
+    tables = pipelines.immigration_tables(spark, src)
+    assert all("/arrival-records-" in file for n in model.ARRIVAL_TABLES for file in tables[n].inputFiles())
+    assert "Exchange" not in tables["fact_immigration"]._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_repeated_id_fails_the_build_before_writing(spark, tmp_path):
+    class Repeating(Sources):
+        """Sources whose de-duplication does not work."""
+
+        survivors = property(lambda self: self.renamed)
+
+    root, out = str(tmp_path / "raw"), str(tmp_path / "lake")
+    frame(spark, [arrival(1.0), arrival(2.0), arrival(2.0, month=5.0)]).write.parquet(f"{root}/arrivals.parquet")
+    with pytest.raises(pipelines.KeyCheckError):
+        pipelines.build_immigration_tables(spark, Repeating(spark, root), out)
+    assert not storage.exists(spark, out)
