@@ -28,6 +28,12 @@ def test_yyyymmdd_and_mmddyyyy(spark):
     assert got == [dt.date(2016, 4, 22), None, None, None, None]
 
 
+def test_a_text_is_read_as_a_date_once(spark):
+    df = spark.createDataFrame([], "x string").select(dates.mmddyyyy_date("x").alias("d"))
+    plan = df._jdf.queryExecution().analyzed().toString().lower()
+    assert plan.count("as date)") == 1
+
+
 def test_iso_date_and_text(spark):
     assert _eval(spark, dates.iso_date, ["2013-09-01", "2013-9-1", "x", None], "string") == [
         dt.date(2013, 9, 1), None, None, None]
