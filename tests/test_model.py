@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 
 from arrival_rows import arrival, frame
+from compare import diff_rows
 from conftest import rows
 from portolan.operators.dedup import first_per_key
 from portolan.operators.keys import add_range_starts, number_in_ranges
@@ -98,3 +99,15 @@ def test_written_rows_get_their_ids_from_what_was_written(spark):
     assert [r.id for r in found] == list(range(1, len(keys) + 1))
     assert [r.k for r in found][:-3] == sorted(keys[3:])
     assert [str(r.k) for r in found[-3:]] == ["nan", "None", "None"]
+
+
+def test_surviving_values_are_those_of_the_surviving_rows(spark):
+    different = [
+        arrival(1.0, res=102.0, i94cit=None), arrival(1.0, res=103.0, i94cit=5.0), arrival(1.0, res=101.0, i94cit=7.0),
+        arrival(2.0, month=5.0, res=101.0), arrival(2.0, month=4.0, res=None), arrival(2.0, month=4.0, res=None, i94port="BBB"),
+        arrival(3.0), arrival(3.0), arrival(4.0, month=None), arrival(None, res=104.0), arrival(None, res=103.0),
+    ]
+    renamed = model.arrivals_renamed(frame(spark, different))
+    columns = ["year", "month", "res"]
+    got = rows(model.surviving_values(renamed, columns))
+    assert diff_rows(got, rows(model.arrival_survivors(renamed).select("cic_id", *columns))) == []
